@@ -53,7 +53,8 @@ def null_field_counts(unified: DataFrame, columns: Sequence[str] = UNIFIED_COLUM
         agg = agg.withColumn(by + "__nulls", F.lit(0).cast("bigint"))
     values = [c if c != by else by + "__nulls" for c in columns]
     long = agg.unpivot([by, "rows"], values, "column_name", "nulls")
-    return long.withColumn("column_name", F.regexp_replace("column_name", "__nulls$", ""))
+    return long.select(by, F.regexp_replace("column_name", "__nulls$", "").alias("column_name"),
+                       "rows", "nulls")
 
 
 def out_of_period_trips(unified: DataFrame, year: int = 2024) -> DataFrame:
