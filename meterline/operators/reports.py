@@ -33,6 +33,46 @@ def _fleet_shares(column: str = "taxi_type", fleets: tuple[str, ...] = ("yellow"
     return [share(F.col(column) == F.lit(f)).alias(f"{f}_share") for f in fleets]
 
 
+def zone_weekday_partials(enriched: DataFrame, threshold: float = HIGH_FARE_THRESHOLD) -> DataFrame:
+    """Mergeable per-(pickup zone, weekday) state from which both published
+    reports are rolled up: counts, sums and counts of non-NULL values,
+    extremes, fleet counts and high-fare counts.
+
+    One scan and one shuffle of trips serve both reports; the state holds
+    at most seven rows per zone.
+    """
+    def parts(column: str) -> list:
+        return [F.sum(column).alias(f"sum_{column}"), F.count(column).alias(f"n_{column}")]
+    return (enriched.groupBy("pickup_zone", "pickup_day_of_week")
+            .agg(row_count().alias("total_trips"),
+                 *parts("trip_distance"), *parts("total_amount"), *parts("tip_amount"),
+                 F.max("trip_distance").alias("max_trip_distance"),
+                 F.min("tip_amount").alias("min_tip_amount"),
+                 F.count_if(F.col("taxi_type") == F.lit("yellow")).alias("yellow_trips"),
+                 F.count_if(F.col("taxi_type") == F.lit("green")).alias("green_trips"),
+                 F.count_if(F.col("total_amount") > F.lit(threshold)).alias("high_fare_trips")))
+
+
+def zone_summary_from_partials(partials: DataFrame) -> DataFrame:
+    """``zone_summary`` rolled up from ``zone_weekday_partials``."""
+    def mean_of(column: str):
+        return ratio(F.sum(f"sum_{column}"), F.sum(f"n_{column}")).alias(f"avg_{column}")
+    total_trips = F.sum("total_trips")
+    return (partials.where(F.col("pickup_zone").isNotNull()).groupBy("pickup_zone")
+            .agg(total_trips.alias("total_trips"),
+                 mean_of("trip_distance"), mean_of("total_amount"), mean_of("tip_amount"),
+                 F.max("max_trip_distance").alias("max_trip_distance"),
+                 F.min("min_tip_amount").alias("min_tip_amount"),
+                 (F.sum("yellow_trips") / total_trips).alias("yellow_share"),
+                 (F.sum("green_trips") / total_trips).alias("green_share")))
+
+
+def zone_weekday_from_partials(partials: DataFrame) -> DataFrame:
+    """``zone_weekday_summary`` read off ``zone_weekday_partials``."""
+    return partials.select("pickup_zone", "pickup_day_of_week", "total_trips",
+                           (F.col("high_fare_trips") / F.col("total_trips")).alias("high_fare_share"))
+
+
 def zone_summary(enriched: DataFrame, key: str = "pickup_zone") -> DataFrame:
     """Per named zone: trips, means of distance, total and tip, longest
     distance, smallest tip, and yellow and green shares. Trips without a

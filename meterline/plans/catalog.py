@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import quality, ranking, reports, sketches
-from meterline.operators.clean import rejected
+from meterline.operators import forecast, graph, models, quality, ranking, reports, sketches
+from meterline.plans import jobs
 from meterline.operators.zones import attach, semi_match
 from meterline.schema import ENRICHED_COLUMNS, UNIFIED_COLUMNS
+from meterline.sources.scratch import checkpoint_root, new_folder
 from meterline.sources.tables import TripData
 
 
@@ -37,8 +38,20 @@ def enriched_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Trips the cleaning drops, with one flag per failed rule."""
-    return rejected(_data(spark, root).with_duration())
+    """Trips the cleaning drops, with one flag per failed rule.
+
+    The load is written once, split into its valid and rejected halves, to a
+    fresh folder under the session's checkpoint folder; the rejected half is
+    read back from there.
+    """
+    path = new_folder(spark, "quarantine")
+    jobs.write_quarantine(_data(spark, root).with_duration(), path)
+    return jobs.read_quarantined(spark, path)
+
+
+def enriched_trips_store(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched trips saved by fleet and pickup month; rows per partition written."""
+    return jobs.store_enriched(_data(spark, root).enriched(), new_folder(spark, "enriched-store"))
 
 
 def zone_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -273,3 +286,21 @@ def approx_zone_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_frequent_routes(spark: SparkSession, root: str) -> DataFrame:
     return sketches.frequent_routes(_data(spark, root).enriched())
+
+
+def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of location ids over the trip-weighted pickup -> drop-off graph."""
+    checkpoint_root(spark)
+    return graph.page_rank(graph.flow_edges(_data(spark, root).valid()))
+
+
+def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.trip_duration_model(_data(spark, root).enriched())
+
+
+def total_amount_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.total_amount_model(_data(spark, root).enriched())
+
+
+def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.zone_demand_forecast(_data(spark, root).enriched())

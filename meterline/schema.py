@@ -105,3 +105,28 @@ YELLOW_LEGACY_FILE_SCHEMA = _struct([
     ("congestion_surcharge", T.DoubleType()),
     ("airport_fee", T.DoubleType()),
 ])
+
+# Saved report layouts: the columns and types a published report must hold.
+ZONE_SUMMARY_SCHEMA = T.StructType([
+    T.StructField("pickup_zone", T.StringType(), True),
+    T.StructField("total_trips", T.LongType(), True),
+    T.StructField("avg_trip_distance", T.DoubleType(), True),
+    T.StructField("avg_total_amount", T.DoubleType(), True),
+    T.StructField("avg_tip_amount", T.DoubleType(), True),
+    T.StructField("max_trip_distance", T.DoubleType(), True),
+    T.StructField("min_tip_amount", T.DoubleType(), True),
+    T.StructField("yellow_share", T.DoubleType(), True),
+    T.StructField("green_share", T.DoubleType(), True),
+])
+
+ZONE_WEEKDAY_SCHEMA = T.StructType([
+    T.StructField("pickup_zone", T.StringType(), True),
+    T.StructField("pickup_day_of_week", T.StringType(), True),
+    T.StructField("total_trips", T.LongType(), True),
+    T.StructField("high_fare_share", T.DoubleType(), True),
+])
+
+REPORT_SCHEMAS: dict[str, T.StructType] = {
+    "zone_summary": ZONE_SUMMARY_SCHEMA,
+    "zone_weekday_summary": ZONE_WEEKDAY_SCHEMA,
+}

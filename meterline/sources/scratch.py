@@ -2,27 +2,34 @@
 
 Jobs that write intermediate tables or stream checkpoints put them under
 the folder the session names in ``spark.checkpoint.dir``: a path every
-executor can reach, unlike a machine-local temporary folder.
+executor can reach, unlike a machine-local temporary folder. Only a
+local-mode session without the setting gets a fresh local folder, since
+its driver and executors share one machine.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session names none."""
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    Raises on a cluster session that names none; a local session gets a
+    new temporary folder, set as its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="meterline-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
