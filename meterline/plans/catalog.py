@@ -16,6 +16,9 @@ from meterline.operators.zones import attach, semi_match
 from meterline.schema import ENRICHED_COLUMNS, UNIFIED_COLUMNS
 from meterline.sources.scratch import checkpoint_root, new_folder
 from meterline.sources.tables import TripData
+from meterline.streaming.jobs import (StreamRun, read_enriched_output, read_hourly_zone_counts,
+                                      start_enrichment, start_hourly_zone_counts,
+                                      start_rule_failure_counts, start_zone_high_fare)
 
 
 def _data(spark: SparkSession, root: str) -> TripData:
@@ -304,3 +307,41 @@ def total_amount_model(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.zone_demand_forecast(_data(spark, root).enriched())
+
+
+def _stream_run(spark: SparkSession, purpose: str) -> StreamRun:
+    base = new_folder(spark, purpose)
+    return StreamRun(output=f"{base}/output", checkpoint=f"{base}/checkpoint")
+
+
+def stream_enriched_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The trip tables taken as file streams until no file is left: the enriched table written."""
+    data = _data(spark, root)
+    run = _stream_run(spark, "stream-enriched")
+    quarantine = run.output.replace("/output", "/quarantine")
+    start_enrichment(spark, data.feeds, data.zones(), run, quarantine, max_files_per_trigger=1).awaitTermination()
+    return read_enriched_output(spark, run.output)
+
+
+def stream_zone_high_fare(spark: SparkSession, root: str) -> DataFrame:
+    """The live zone high-fare report after the stream has taken every file."""
+    data = _data(spark, root)
+    run = _stream_run(spark, "stream-high-fare")
+    start_zone_high_fare(spark, data.feeds, data.zones(), run, max_files_per_trigger=1).awaitTermination()
+    return spark.read.parquet(run.output)
+
+
+def stream_rule_failure_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The live rule failure counts after the stream has taken every file."""
+    data = _data(spark, root)
+    run = _stream_run(spark, "stream-rule-failures")
+    start_rule_failure_counts(spark, data.feeds, run, max_files_per_trigger=1).awaitTermination()
+    return spark.read.parquet(run.output)
+
+
+def stream_hourly_zone_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Event-time hourly pickups per zone with a six-hour lateness bound."""
+    data = _data(spark, root)
+    run = _stream_run(spark, "stream-hourly")
+    start_hourly_zone_counts(spark, data.feeds, data.zones(), run, max_files_per_trigger=1).awaitTermination()
+    return read_hourly_zone_counts(spark, run.output)
