@@ -19,7 +19,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     Raises on a cluster session that names none; a local session gets a
-    new temporary folder, set as its checkpoint folder.
+    new temporary folder, set as its checkpoint folder.  The setting is
+    read-only once the session runs, so the folder is recorded with
+    ``SparkContext.setCheckpointDir``.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -27,7 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="meterline-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
