@@ -10,6 +10,8 @@ edges; only the contributions are shuffled to their targets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,8 @@ def flow_edges(valid: DataFrame, src: str = "PULocationID", dst: str = "DOLocati
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-              max_iterations: int = 300, partitions: int | None = None) -> DataFrame:
+              max_iterations: int = 300, partitions: int | None = None,
+              edges_per_partition: int = 1_000_000) -> DataFrame:
     """Stationary ranks (node, rank) of the weighted random walk with teleport.
 
     r(v) = (1 - d) / N + d * (sum_u r(u) w(u, v) / W(u) + D / N), where D is
@@ -34,13 +37,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     the session's checkpoint folder, which cuts the lineage (and survives a
     lost executor), then one small job returns the change and the rank of
     the dangling nodes.
+
+    Unless ``partitions`` is given, the partition count follows the edge
+    count (one per ``edges_per_partition`` edges): the zone graph of a city
+    fits one task per stage, so iterations pay no scheduling for empty
+    tasks, while a large graph still spreads over as many tasks as it needs.
     """
     spark = edges.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    links = (edges.join(out_weight, "src")
-             .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-             .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
+    normalised = (edges.join(out_weight, "src")
+                  .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
+                  .checkpoint())
+    parts = partitions or max(1, math.ceil(normalised.count() / edges_per_partition))
+    links = normalised.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
              .distinct()
              .join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
