@@ -1,18 +1,26 @@
-"""Streaming jobs end equal to the batch results, also across a stop and a crashed batch."""
+"""Streaming jobs end equal to the batch results, also across a stop and a crashed batch,
+and event-time windows leave out rows that arrive behind the lateness bound."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
+import shutil
 
 import pyarrow.parquet as pq
 
+from builders import ZONES, yellow
 from frames import assert_same_rows
+from meterline.operators.clean import rejected
+from meterline.operators.zones import ZoneLookup
 from meterline.plans import catalog
+from meterline.schema import LOOKUP_SCHEMA, YELLOW_FILE_SCHEMA
 from meterline.sources.feeds import STANDARD_FEEDS, Feed
 from meterline.sources.tables import TripData
-from meterline.streaming.jobs import (StreamRun, read_enriched_output, read_quarantine_output,
-                                      start_enrichment, start_rule_failure_counts, start_zone_high_fare)
+from meterline.streaming.jobs import (StreamRun, read_enriched_output, read_hourly_zone_counts,
+                                      read_quarantine_output, start_enrichment, start_hourly_zone_counts,
+                                      start_rule_failure_counts, start_zone_high_fare)
 
 
 def split_feeds(source: str, folder: str, parts: int = 3) -> dict[str, list[str]]:
@@ -65,7 +73,6 @@ def test_enrichment_survives_stop_and_a_crashed_batch(spark, small, scratch):
     got = read_enriched_output(spark, run.output)
     want = batch.enriched()
     assert_same_rows(got.collect(), want.collect(), got.columns)
-    from meterline.operators.clean import rejected
     assert_same_rows(read_quarantine_output(spark, quarantine).collect(),
                      rejected(batch.with_duration()).collect(), got.columns)
 
@@ -91,3 +98,33 @@ def test_hourly_windows_count_each_trip_once(spark, small):
     total = counts.agg({"trips": "sum"}).first()[0]
     assert total <= catalog.enriched_trips(spark, small).count()
     assert counts.groupBy("window_start", "pickup_zone").count().where("count > 1").count() == 0
+
+
+def test_hourly_windows_leave_out_rows_behind_the_lateness_bound(spark, scratch):
+    def at(hour, minute):
+        return dt.datetime(2024, 3, 4, hour, minute)
+
+    def trip(hour, minute, zone):
+        return yellow(pickup=at(hour, minute), dropoff=at(hour, minute) + dt.timedelta(minutes=10), pu=zone)
+
+    def arrive(rows, index):
+        staged = f"{scratch}/staged/{index}"
+        spark.createDataFrame([tuple(r[n] for n in YELLOW_FILE_SCHEMA.names) for r in rows],
+                              YELLOW_FILE_SCHEMA).coalesce(1).write.parquet(staged)
+        part = glob.glob(f"{staged}/part-*.parquet")[0]
+        shutil.copyfile(part, f"{scratch}/arrived/yellow_trips/part-{index}.parquet")
+
+    for name, _, _ in STANDARD_FEEDS:
+        os.makedirs(f"{scratch}/arrived/{name}", exist_ok=True)
+    feeds = arriving_feeds(scratch)
+    zones = ZoneLookup.from_frame(spark.createDataFrame(ZONES, LOOKUP_SCHEMA))
+    run = StreamRun(f"{scratch}/hourly", f"{scratch}/ck_hourly")
+    # Made-up trips: the first file moves the newest pickup to 20:10, so with a
+    # six-hour bound every pickup before 14:10 that arrives later is too late.
+    arrive([trip(10, 5, 1), trip(20, 10, 2)], 0)
+    start_hourly_zone_counts(spark, feeds, zones, run, max_files_per_trigger=1).awaitTermination()
+    arrive([trip(9, 30, 1), trip(10, 40, 1), trip(14, 30, 1), trip(15, 20, 2)], 1)
+    start_hourly_zone_counts(spark, feeds, zones, run, max_files_per_trigger=1).awaitTermination()
+    got = {(r.window_start, r.pickup_zone): r.trips for r in read_hourly_zone_counts(spark, run.output).collect()}
+    assert got == {(at(10, 0), "Alpha Field"): 1, (at(20, 0), "Beta Park"): 1,
+                   (at(14, 0), "Alpha Field"): 1, (at(15, 0), "Beta Park"): 1}
