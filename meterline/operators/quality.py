@@ -84,15 +84,14 @@ def zone_lookup_issues(lookup: DataFrame) -> DataFrame:
 def unmatched_location_ids(valid: DataFrame, zones: ZoneLookup) -> DataFrame:
     """Trip ids, per role and fleet, that no lookup row reads as; with trip counts.
 
-    Counts are aggregated first, so the anti join only sees one row per
-    (role, fleet, id).
+    The trips are scanned once: ``stack`` turns each trip into its pickup and
+    drop-off (role, id) rows inside the scan's stage, and the counts are
+    aggregated (partially, before the shuffle) so the anti join only sees one
+    row per (role, fleet, id).
     """
-    roles = [("pickup", "PULocationID"), ("dropoff", "DOLocationID")]
-    per_role = None
-    for role, column in roles:
-        counts = (valid.where(F.col(column).isNotNull())
-                  .groupBy("taxi_type", F.col(column).alias("location_id"))
-                  .agg(row_count().alias("trips"))
-                  .withColumn("role", F.lit(role)))
-        per_role = counts if per_role is None else per_role.unionByName(counts)
-    return anti_match(per_role, zones, "location_id").select("role", "taxi_type", "location_id", "trips")
+    roles = (valid.select("taxi_type",
+                          F.stack(F.lit(2), F.lit("pickup"), F.col("PULocationID"),
+                                  F.lit("dropoff"), F.col("DOLocationID")).alias("role", "location_id"))
+             .where(F.col("location_id").isNotNull()))
+    counts = roles.groupBy("role", "taxi_type", "location_id").agg(row_count().alias("trips"))
+    return anti_match(counts, zones, "location_id").select("role", "taxi_type", "location_id", "trips")
