@@ -35,10 +35,12 @@ def frequent_routes(enriched: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Zone pairs carrying at least ``min_share`` of all trips with both zones.
 
     The pair counts are exact: zone pairs are bounded by the lookup, and the
-    partial aggregate collapses each pair in every task. The total is a
-    scalar subquery, so no row of the pair table passes through the driver.
+    partial aggregate collapses each pair in every task. The total is the
+    sum of the pair counts, taken as a scalar subquery over the same pair
+    aggregate, so the trips are scanned once and no row of the pair table
+    passes through the driver.
     """
     rows = enriched.where(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull())
     pairs = rows.groupBy("pickup_zone", "dropoff_zone").agg(row_count().alias("trips"))
-    n = rows.select(row_count()).scalar()
+    n = pairs.select(F.sum("trips")).scalar()
     return pairs.where(F.col("trips") >= F.lit(min_share) * n)
