@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import mean, ratio, row_count, share, total
-from meterline.functions.time import WEEKDAYS, calendar_date, month_start, week_start
+from meterline.functions.time import WEEKDAYS, calendar_date, month_start, week_start, weekday_abbrev
 
 HIGH_FARE_THRESHOLD = 30.0
 
@@ -114,6 +114,17 @@ def zone_weekday_summary(enriched: DataFrame, threshold: float = HIGH_FARE_THRES
             .agg(row_count().alias("total_trips"), high_fare_share(threshold).alias("high_fare_share")))
 
 
+def dropoff_zone_weekday_summary(enriched: DataFrame, threshold: float = HIGH_FARE_THRESHOLD) -> DataFrame:
+    """Trips and high-fare share per (drop-off zone, drop-off weekday); NULL zone kept.
+
+    The arrival-side twin of ``zone_weekday_summary``: the weekday is that of
+    the drop-off time, so a trip that ends after midnight counts on the day
+    it arrives.
+    """
+    return (enriched.groupBy("dropoff_zone", weekday_abbrev("dropoff_datetime").alias("dropoff_day_of_week"))
+            .agg(row_count().alias("total_trips"), high_fare_share(threshold).alias("high_fare_share")))
+
+
 def zone_high_fare(enriched: DataFrame, threshold: float = HIGH_FARE_THRESHOLD) -> DataFrame:
     """Trips and high-fare share per pickup zone alone; NULL zone kept."""
     return (enriched.groupBy("pickup_zone")

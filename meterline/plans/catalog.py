@@ -77,6 +77,11 @@ def zone_weekday_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.zone_weekday_summary(_data(spark, root).enriched())
 
 
+def dropoff_zone_weekday_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and high-fare share per drop-off zone and the weekday the trip ended."""
+    return reports.dropoff_zone_weekday_summary(_data(spark, root).enriched())
+
+
 def zone_high_fare(spark: SparkSession, root: str) -> DataFrame:
     return reports.zone_high_fare(_data(spark, root).enriched())
 

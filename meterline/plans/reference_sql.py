@@ -132,6 +132,12 @@ SELECT pickup_zone, pickup_day_of_week, count(*) AS total_trips, {_HIGH_FARE} AS
 FROM enriched GROUP BY pickup_zone, pickup_day_of_week
 """)
 
+DROPOFF_ZONE_WEEKDAY_SUMMARY_SQL = over_stages(f"""
+SELECT dropoff_zone, strftime(dropoff_datetime, '%a') AS dropoff_day_of_week, count(*) AS total_trips,
+       {_HIGH_FARE} AS high_fare_share
+FROM enriched GROUP BY dropoff_zone, strftime(dropoff_datetime, '%a')
+""")
+
 ZONE_HIGH_FARE_SQL = over_stages(f"""
 SELECT pickup_zone, count(*) AS total_trips, {_HIGH_FARE} AS high_fare_share
 FROM enriched GROUP BY pickup_zone

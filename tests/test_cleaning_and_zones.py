@@ -142,3 +142,15 @@ def test_lookup_from_csv_keeps_ids_as_text(spark, scratch):
     rows = read_zone_lookup(spark, path).collect()
     assert [r.LocationID for r in rows] == [" 12", "LOC-x"]
     assert all(isinstance(f.dataType, T.StringType) for f in read_zone_lookup(spark, path).schema.fields)
+
+
+def test_dropoff_weekday_report_counts_a_trip_on_the_day_it_ends(spark, scratch):
+    # Made-up trips: one crosses midnight from Monday into Tuesday, one has no drop-off zone.
+    late = dt.datetime(2024, 3, 4, 23, 50)
+    rows = [yellow(pickup=late, dropoff=late + dt.timedelta(minutes=20), do=2, total=45.0),
+            yellow(pickup=late - dt.timedelta(hours=2), dropoff=late - dt.timedelta(hours=1), do=2, total=30.0),
+            yellow(do=99)]
+    data = trip_data(spark, scratch, yellow_rows=rows)
+    got = {(r.dropoff_zone, r.dropoff_day_of_week): (r.total_trips, r.high_fare_share)
+           for r in reports.dropoff_zone_weekday_summary(data.enriched()).collect()}
+    assert got == {("Beta Park", "Tue"): (1, 1.0), ("Beta Park", "Mon"): (1, 0.0), (None, "Mon"): (1, 0.0)}
