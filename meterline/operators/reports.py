@@ -239,15 +239,25 @@ def fare_per_mile_by_zone(enriched: DataFrame) -> DataFrame:
                  ratio(F.sum("fare_amount"), F.sum("trip_distance")).alias("fare_per_mile")))
 
 
-def card_tip_rate_by_zone(enriched: DataFrame, card_payment: int = 1) -> DataFrame:
+def card_tip_rate_by_zone(enriched: DataFrame, card_payment: int = 1,
+                          keys: tuple[str, ...] = ("pickup_zone",)) -> DataFrame:
+    """Card trips, tips over fares and the tipped share per ``keys`` (NULL keys their own group).
+
+    Only card trips record tips, so cash trips would count as untipped.
+    """
     rows = enriched.where((F.col("payment_type") == F.lit(card_payment))
                           & F.col("tip_amount").isNotNull() & F.col("fare_amount").isNotNull())
-    return (rows.groupBy("pickup_zone")
+    return (rows.groupBy(*keys)
             .agg(row_count().alias("card_trips"),
                  ratio(F.sum("tip_amount"), F.sum("fare_amount")).alias("tip_rate"),
                  share(F.col("tip_amount") > F.lit(0)).alias("tipped_share")))
 
 
+def zone_tip_rate_by_hour(enriched: DataFrame, card_payment: int = 1) -> DataFrame:
+    """The card tip report per pickup zone and pickup hour, for where and when tipping differs."""
+    return card_tip_rate_by_zone(enriched, card_payment, ("pickup_zone", "pickup_hour"))
+
+
 def monthly_revenue_by_zone(enriched: DataFrame) -> DataFrame:
     surcharges = ("extra", "mta_tax", "improvement_surcharge", "congestion_surcharge", "Airport_fee")
     surcharge = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in surcharges[1:]),

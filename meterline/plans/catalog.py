@@ -146,6 +146,11 @@ def card_tip_rate_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return reports.card_tip_rate_by_zone(_data(spark, root).enriched())
 
 
+def zone_tip_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Card tip rate and tipped share per pickup zone and hour."""
+    return reports.zone_tip_rate_by_hour(_data(spark, root).enriched())
+
+
 def monthly_revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_revenue_by_zone(_data(spark, root).enriched())
 

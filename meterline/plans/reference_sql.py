@@ -292,6 +292,15 @@ WHERE payment_type = 1 AND tip_amount IS NOT NULL AND fare_amount IS NOT NULL
 GROUP BY pickup_zone
 """)
 
+ZONE_TIP_RATE_BY_HOUR_SQL = over_stages(f"""
+SELECT pickup_zone, pickup_hour, count(*) AS card_trips,
+       sum(tip_amount) / nullif(sum(fare_amount), 0) AS tip_rate,
+       {_share("tip_amount > 0")} AS tipped_share
+FROM enriched
+WHERE payment_type = 1 AND tip_amount IS NOT NULL AND fare_amount IS NOT NULL
+GROUP BY pickup_zone, pickup_hour
+""")
+
 AIRPORT_PICKUP_SUMMARY_SQL = over_stages("""
 SELECT pickup_zone, taxi_type, pickup_day_of_week, count(*) AS total_trips,
        avg(total_amount) AS avg_total_amount, avg(Airport_fee) AS avg_airport_fee
