@@ -31,6 +31,22 @@ def approx_zone_total_quantiles(enriched: DataFrame, accuracy: int = 10_000) ->
                       F.col("_q")[1].alias("p90_total_amount"), F.col("_q")[2].alias("p99_total_amount"))
 
 
+def route_duration_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of trip minutes per (pickup zone, drop-off zone).
+
+    Quantiles, unlike means, are not pulled up by the few trips whose meter
+    ran for hours, so they suit route-time estimates. Ranks are within
+    n/accuracy of exact; each route keeps a summary of bounded size however
+    many trips it carries.
+    """
+    rows = enriched.where(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
+                          & F.col("duration_min").isNotNull())
+    q = F.percentile_approx("duration_min", [0.5, 0.9], accuracy)
+    agg = rows.groupBy("pickup_zone", "dropoff_zone").agg(row_count().alias("trips"), q.alias("_q"))
+    return agg.select("pickup_zone", "dropoff_zone", "trips",
+                      F.col("_q")[0].alias("p50_duration_min"), F.col("_q")[1].alias("p90_duration_min"))
+
+
 def frequent_routes(enriched: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Zone pairs carrying at least ``min_share`` of all trips with both zones.
 

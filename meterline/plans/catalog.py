@@ -297,6 +297,11 @@ def approx_zone_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_zone_total_quantiles(_data(spark, root).enriched())
 
 
+def route_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile trip minutes per zone pair."""
+    return sketches.route_duration_quantiles(_data(spark, root).enriched())
+
+
 def approx_frequent_routes(spark: SparkSession, root: str) -> DataFrame:
     return sketches.frequent_routes(_data(spark, root).enriched())
 

@@ -29,6 +29,24 @@ def test_quantiles_are_within_one_percent_of_rank(spark, medium):
             assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n + 1e-9
 
 
+def test_route_duration_quantiles_are_within_one_percent_of_rank(spark, medium):
+    enriched = TripData.in_folder(spark, medium).enriched()
+    minutes: dict = {}
+    for r in enriched.where("pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL AND duration_min IS NOT NULL") \
+            .select("pickup_zone", "dropoff_zone", "duration_min").collect():
+        minutes.setdefault((r.pickup_zone, r.dropoff_zone), []).append(r.duration_min)
+    got = catalog.route_duration_quantiles(spark, medium).collect()
+    assert len(got) == len(minutes)
+    for row in got:
+        values = sorted(minutes[(row.pickup_zone, row.dropoff_zone)])
+        n = len(values)
+        assert row.trips == n
+        for p, value in ((0.5, row.p50_duration_min), (0.9, row.p90_duration_min)):
+            exact = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n + 1e-9
+
+
 def test_distinct_routes_within_five_percent(spark, medium):
     got = {(r.taxi_type, r.pickup_month): r for r in catalog.approx_distinct_routes(spark, medium).collect()}
     valid = TripData.in_folder(spark, medium).valid().where("PULocationID IS NOT NULL AND DOLocationID IS NOT NULL")
