@@ -416,7 +416,7 @@ WITH parsed AS (
   FROM taxi_zones
 ),
 copies AS (SELECT id, count(*) AS n FROM parsed WHERE id IS NOT NULL GROUP BY id),
-judged AS (
+classified AS (
   SELECT LocationID, Zone,
          CASE WHEN NOT decimal_id THEN 'bad_id'
               WHEN n > 1 THEN 'repeated_id'
@@ -424,7 +424,7 @@ judged AS (
               WHEN Zone IS NULL OR regexp_full_match(Zone, '\\s*') THEN 'missing_name' END AS issue
   FROM parsed LEFT JOIN copies USING (id)
 )
-SELECT LocationID, Zone, issue FROM judged WHERE issue IS NOT NULL
+SELECT LocationID, Zone, issue FROM classified WHERE issue IS NOT NULL
 """
 
 UNMATCHED_LOCATION_IDS_SQL = over_stages("""
