@@ -53,6 +53,19 @@ def zone_weekday_partials(enriched: DataFrame, threshold: float = HIGH_FARE_THRE
                  F.count_if(F.col("total_amount") > F.lit(threshold)).alias("high_fare_trips")))
 
 
+def combine_zone_weekday_partials(*states: DataFrame) -> DataFrame:
+    """Partial states added up per (pickup zone, weekday): counts and sums add, extremes take max or min."""
+    union = states[0]
+    for state in states[1:]:
+        union = union.unionByName(state)
+    added = ("total_trips", "sum_trip_distance", "n_trip_distance", "sum_total_amount", "n_total_amount",
+             "sum_tip_amount", "n_tip_amount", "yellow_trips", "green_trips", "high_fare_trips")
+    return (union.groupBy("pickup_zone", "pickup_day_of_week")
+            .agg(*[F.sum(c).alias(c) for c in added],
+                 F.max("max_trip_distance").alias("max_trip_distance"),
+                 F.min("min_tip_amount").alias("min_tip_amount")))
+
+
 def zone_summary_from_partials(partials: DataFrame) -> DataFrame:
     """``zone_summary`` rolled up from ``zone_weekday_partials``."""
     def mean_of(column: str):

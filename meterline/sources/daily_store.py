@@ -1,4 +1,4 @@
-"""A stored daily trip table kept current by merging batches of new trips.
+"""Stored tables kept current by merging batches of new trips.
 
 The table keeps mergeable state per (fleet, pickup date): trips, revenue,
 and the sum and count of non-NULL distances, so a day seen in an earlier
@@ -6,7 +6,8 @@ load and again in a late batch is updated exactly. Each merge writes a new
 version folder, ``versions/v=<n>``, and then appends the batch id and the
 version to the ``batches`` log. Readers take the newest logged version,
 so a merge that dies before logging leaves the table as it was, and a batch
-id already in the log is never merged again.
+id already in the log is never merged again. The zone summary store keeps
+the flagship per-zone state the same way.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from meterline.functions.aggregates import ratio, row_count
 from meterline.functions.time import calendar_date
+from meterline.operators import reports
 
 KEY = ("taxi_type", "pickup_date")
 
@@ -61,13 +63,30 @@ def as_daily_trips(state: DataFrame) -> DataFrame:
                         ratio(F.col("distance_sum"), F.col("distance_count")).alias("avg_trip_distance"))
 
 
-class DailyTripStore:
-    """The daily table stored under ``path``, with its log of merged batches."""
+class MergedStateStore:
+    """A table stored under ``path`` as mergeable state, with its log of merged batches.
+
+    Subclasses say how a batch becomes state (``batch_state``), how states
+    combine (``combine``) and what is published (``publish``). Each merge
+    aggregates the batch before it meets the stored state, so it shuffles
+    groups, not trips.
+    """
+
+    state_schema: T.StructType | str
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def batch_state(self, batch: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def combine(self, *states: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def publish(self, state: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
     @property
     def _log_path(self) -> str:
         return f"{self.path}/batches"
@@ -91,25 +110,69 @@ class DailyTripStore:
     def state(self) -> DataFrame:
         version, _ = self._latest()
         if version == 0:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self._version_path(version))
+            return self.spark.createDataFrame([], self.state_schema)
+        return self.spark.read.schema(self.state_schema).parquet(self._version_path(version))
 
     def table(self) -> DataFrame:
-        """The current daily table."""
-        return as_daily_trips(self.state())
-
-    def merge(self, valid_batch: DataFrame, batch_id: str) -> bool:
-        """Upsert the days of a batch of valid trips; False if ``batch_id`` was merged before.
+        """The current published table."""
+        return self.publish(self.state())
 
-        The batch is aggregated to one row per fleet and day before it meets
-        the stored table, so the merge shuffles days, not trips.
-        """
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merge a batch of trips; False if ``batch_id`` was merged before."""
         version, merged = self._latest()
         if batch_id in merged:
             return False
-        batch = daily_state(valid_batch)
-        states = [batch] if version == 0 else [self.state(), batch]
-        combine_states(*states).write.mode("overwrite").parquet(self._version_path(version + 1))
+        fresh = self.batch_state(batch)
+        states = [fresh] if version == 0 else [self.state(), fresh]
+        self.combine(*states).write.mode("overwrite").parquet(self._version_path(version + 1))
         log = self.spark.createDataFrame([(batch_id, version + 1)], LOG_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self._log_path)
         return True
+
+
+class DailyTripStore(MergedStateStore):
+    """The daily table of valid trips: trips, revenue and mean distance per fleet and day."""
+
+    state_schema = STATE_SCHEMA
+
+    def batch_state(self, batch: DataFrame) -> DataFrame:
+        return daily_state(batch)
+
+    def combine(self, *states: DataFrame) -> DataFrame:
+        return combine_states(*states)
+
+    def publish(self, state: DataFrame) -> DataFrame:
+        return as_daily_trips(state)
+
+
+# Per-(pickup zone, weekday) state of the zone reports, as built by
+# reports.zone_weekday_partials (a DDL schema string).
+ZONE_STATE_SCHEMA = (
+    "pickup_zone string, pickup_day_of_week string, total_trips bigint, "
+    "sum_trip_distance double, n_trip_distance bigint, sum_total_amount double, n_total_amount bigint, "
+    "sum_tip_amount double, n_tip_amount bigint, max_trip_distance double, min_tip_amount double, "
+    "yellow_trips bigint, green_trips bigint, high_fare_trips bigint")
+ZONE_STATE_COLUMNS = tuple(field.split()[0] for field in ZONE_STATE_SCHEMA.split(", "))
+
+
+class ZoneSummaryStore(MergedStateStore):
+    """The flagship zone summary of enriched trips, kept current batch by batch.
+
+    The state is one row per (pickup zone, weekday), at most seven rows per
+    zone, so a late batch is merged without rescanning earlier trips. The
+    same state also gives the weekday report (``weekday_table``).
+    """
+
+    state_schema = ZONE_STATE_SCHEMA
+
+    def batch_state(self, batch: DataFrame) -> DataFrame:
+        return reports.zone_weekday_partials(batch).select(*ZONE_STATE_COLUMNS)
+
+    def combine(self, *states: DataFrame) -> DataFrame:
+        return reports.combine_zone_weekday_partials(*states).select(*ZONE_STATE_COLUMNS)
+
+    def publish(self, state: DataFrame) -> DataFrame:
+        return reports.zone_summary_from_partials(state)
+
+    def weekday_table(self) -> DataFrame:
+        return reports.zone_weekday_from_partials(self.state())

@@ -1,4 +1,4 @@
-"""The daily merge store and PageRank against brute-force versions."""
+"""The merge stores and PageRank against brute-force versions."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import math
 
 import numpy as np
 
+from builders import green, trip_data, yellow
 from frames import assert_same_rows
 from meterline.operators import graph, reports
-from meterline.sources.daily_store import DailyTripStore
+from meterline.sources.daily_store import DailyTripStore, ZoneSummaryStore
 from meterline.sources.tables import TripData
 
 
@@ -65,3 +66,19 @@ def test_page_rank_on_trip_flows(spark, small):
     want = brute_force_rank(edges)
     assert got.keys() == want.keys()
     assert max(abs(got[k] - want[k]) for k in want) < 1e-9
+
+
+def test_zone_summary_store_merges_late_batches_once(spark, scratch):
+    # Made-up trips: the late batch adds to a zone and weekday already stored and brings a new zone.
+    first = [yellow(pu=1, total=40.0), yellow(pu=2, tip=0.5), green(pu=1, distance=7.5)]
+    late = [yellow(pu=1, tip=5.0), green(pu=3, total=10.0)]
+    all_rows = trip_data(spark, f"{scratch}/all", yellow_rows=first[:2] + late[:1], green_rows=[first[2], late[1]])
+    store = ZoneSummaryStore(spark, f"{scratch}/store")
+    assert store.merge(trip_data(spark, f"{scratch}/first", yellow_rows=first[:2], green_rows=first[2:]).enriched(), "a")
+    late_batch = trip_data(spark, f"{scratch}/late", yellow_rows=late[:1], green_rows=late[1:]).enriched()
+    assert store.merge(late_batch, "b")
+    assert not store.merge(late_batch, "b")
+    want = reports.zone_summary(all_rows.enriched())
+    assert_same_rows(store.table().collect(), want.collect(), want.columns)
+    weekday = reports.zone_weekday_summary(all_rows.enriched())
+    assert_same_rows(store.weekday_table().collect(), weekday.collect(), weekday.columns)
