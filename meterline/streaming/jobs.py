@@ -89,8 +89,13 @@ def read_quarantine_output(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _overwrite_each_epoch(path: str):
+    """A batch writer replacing ``path`` with the whole live result as one file.
+
+    The small result is shuffled into one partition, so the stateful stage
+    before it keeps running in parallel, which ``coalesce(1)`` would not.
+    """
     def write(result: DataFrame, batch_id: int) -> None:
-        result.coalesce(1).write.mode("overwrite").parquet(path)
+        result.repartition(1).write.mode("overwrite").parquet(path)
     return write
 
 
