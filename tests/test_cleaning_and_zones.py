@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from builders import T0, green, legacy, trip_data, yellow
+from frames import assert_same_rows
 from meterline.operators import quality, reports
 from meterline.operators.clean import rejected
 from meterline.operators.combine import FeedSchemaError, conform_feed
+from meterline.operators.zones import ZoneLookup, attach_zones
 from meterline.schema import ENRICHED_COLUMNS, UNIFIED_COLUMNS, UNIFIED_TYPES
+from meterline.sources.tables import TripData
 
 
 def test_duration_cuts_each_end_to_its_second(spark, scratch):
@@ -154,3 +157,19 @@ def test_dropoff_weekday_report_counts_a_trip_on_the_day_it_ends(spark, scratch)
     got = {(r.dropoff_zone, r.dropoff_day_of_week): (r.total_trips, r.high_fare_share)
            for r in reports.dropoff_zone_weekday_summary(data.enriched()).collect()}
     assert got == {("Beta Park", "Tue"): (1, 1.0), ("Beta Park", "Mon"): (1, 0.0), (None, "Mon"): (1, 0.0)}
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_lookup_too_large_to_broadcast_gives_the_same_rows(spark, request, folder):
+    data = TripData.in_folder(spark, request.getfixturevalue(folder))
+    broadcast = attach_zones(data.featured(), data.zones())
+    capped = ZoneLookup.from_frame(data.lookup(), max_broadcast_rows=0)
+    assert data.zones().broadcastable() and not capped.broadcastable()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = attach_zones(data.featured(), capped)
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(shuffled.collect(), broadcast.collect(), shuffled.columns)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
