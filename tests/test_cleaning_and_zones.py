@@ -102,7 +102,6 @@ def test_zone_summary_leaves_out_trips_without_zone(spark, scratch):
 
 
 def test_published_rollup_equals_direct_reports(spark, medium):
-    from meterline.sources.tables import TripData
     enriched = TripData.in_folder(spark, medium).enriched()
     partials = reports.zone_weekday_partials(enriched)
     direct = {r.pickup_zone: r for r in reports.zone_summary(enriched).collect()}
