@@ -92,7 +92,7 @@ class LicenceScanner:
 
     def compare(self, pairs: set[Pair]) -> tuple[str, float] | None:
         """The likest template that reaches the threshold."""
-        found, ratio = None, self.least / (2 - self.least)
+        found, ratio = None, self.least / (2 - self.least) - 1e-9  # the margin covers rounding
         for name, template in self.templates:
             # Even if the smaller set lies wholly in the larger, Dice is 2 * small / (small + large).
             if min(len(pairs), len(template)) < ratio * max(len(pairs), len(template)):

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from meterline.llm.batches import slices
-from meterline.llm.storage import saved
+from meterline.llm.storage import saved, unused_name
 from meterline.llm.tokens import ID_BYTES, spaced_words, word_encoder
 
 SEQUENCE_TOKENS = 4096
@@ -172,15 +172,16 @@ def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each row with a ``length`` its ``sequence_id`` and its ``offset`` there."""
     pieces = saved(pieces, "pieces")
     groups = -(-pieces.count() // PIECES_PER_GROUP) or 1
+    number = unused_name(pieces, "group")
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()),
                          StructField("offset", LongType())])
 
     def place(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         sequence, offset = packed(group.column("length").to_numpy(), size)
-        return (group.drop_columns(["_group"])
+        return (group.drop_columns([number])
                 .append_column("sequence_id", pa.array(sequence + (key[0].as_py() << 32), pa.int64()))
                 .append_column("offset", pa.array(offset, pa.int64())))
 
     # Rows are dealt in turn, so repeated ids and like lengths spread evenly.
-    return (pieces.withColumn("_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
-            .groupBy("_group").applyInArrow(place, schema))
+    return (pieces.withColumn(number, F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+            .groupBy(number).applyInArrow(place, schema))

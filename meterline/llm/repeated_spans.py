@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import slices
-from meterline.llm.storage import saved
+from meterline.llm.storage import saved, unused_name
 
 #: A run has as many parts as the first of these that gives it LEAST_RUN_BYTES bytes of UTF-8.
 RUN_PARTS = (3, 12, 48)
@@ -114,10 +114,11 @@ def without_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_colu
                           for text, at, value in zip(texts, starts, hashes)], dtype=object)
 
     # A run is told by position and hash together: rows sharing an id may have other texts.
-    lost = (repeated_runs(docs, id_column, text_column).groupBy(F.col("doc_id").alias("_lost_id"))
-            .agg(F.collect_list(F.struct("at", "hash")).alias("_lost")))
-    touched = F.when(F.col("_lost").isNotNull(), F.col(text_column))
-    return (docs.join(lost, F.col(id_column) == F.col("_lost_id"), "left")
-            .withColumn(text_column, F.coalesce(cut(touched, F.col("_lost.at"), F.col("_lost.hash")),
+    key, runs_lost = unused_name(docs, "lost_id"), unused_name(docs, "lost_runs")
+    lost = (repeated_runs(docs, id_column, text_column).groupBy(F.col("doc_id").alias(key))
+            .agg(F.collect_list(F.struct("at", "hash")).alias(runs_lost)))
+    touched = F.when(F.col(runs_lost).isNotNull(), F.col(text_column))
+    return (docs.join(lost, F.col(id_column) == F.col(key), "left")
+            .withColumn(text_column, F.coalesce(cut(touched, F.col(f"{runs_lost}.at"), F.col(f"{runs_lost}.hash")),
                                                 F.col(text_column)))
-            .drop("_lost_id", "_lost"))
+            .drop(key, runs_lost))

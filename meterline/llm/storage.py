@@ -1,4 +1,5 @@
-"""Keep an intermediate table so that later steps read it instead of computing it again."""
+"""Keep an intermediate table so that later steps read it instead of computing it again,
+and name helper columns so that they don't clash with a table's own."""
 
 from __future__ import annotations
 
@@ -17,3 +18,11 @@ def saved(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``frame`` has no such column."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
