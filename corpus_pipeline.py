@@ -44,7 +44,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of all documents in pieces, each with its place in a training sequence."""
-    return packing.place_pieces(packing.encoded_pieces(docs, vocabulary("word_bpe_49k.json")))
+    pieces = packing.encoded_pieces(docs, vocabulary("word_bpe_49k.json"))
+    return packing.place_pieces(pieces, pieces_per_group=10_000)
 
 
 STAGES = (

@@ -35,7 +35,7 @@ from meterline.llm.tokens import LONGEST_WORD, MOST_WORDS, byte_level_words
 #: Cuts a text into pieces that are encoded apart.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that Spark encodes ahead; the table goes to every task.
-FREQUENT_PIECES = 20_000
+FREQUENT_PIECES = 100_000
 BUCKETS = 1 << 16
 NO_RANK = 2 ** 31 - 1
 SEED = 42

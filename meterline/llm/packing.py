@@ -168,10 +168,15 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
         encode, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
 
 
-def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Give each row with a ``length`` its ``sequence_id`` and its ``offset`` there."""
+def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS,
+                 pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
+    """Give each row with a ``length`` its ``sequence_id`` and its ``offset`` there.
+
+    A group's rows pass through a task's memory with all their columns, so
+    pieces that carry their token ids call for smaller groups.
+    """
     pieces = saved(pieces, "pieces")
-    groups = -(-pieces.count() // PIECES_PER_GROUP) or 1
+    groups = -(-pieces.count() // pieces_per_group) or 1
     number = unused_name(pieces, "group")
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()),
                          StructField("offset", LongType())])
