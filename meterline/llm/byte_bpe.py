@@ -4,7 +4,7 @@ A text is cut by the vocabulary's split pattern. Within a piece, the
 neighbouring byte strings of lowest rank are merged until no merge has a rank.
 
 Spark counts the distinct pieces of the corpus and encodes the most frequent
-ones, about nine tenths of all occurrences, with higher-order functions: they
+ones, most of all occurrences, with higher-order functions: they
 fold the merges over an array of byte strings, with the ranks in a literal
 table of the plan. That costs far more for each piece than the same fold in a
 task's own memory, so the long tail of rare pieces is encoded there, each
@@ -35,7 +35,7 @@ from meterline.llm.tokens import LONGEST_WORD, MOST_WORDS, byte_level_words
 #: Cuts a text into pieces that are encoded apart.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that Spark encodes ahead; the table goes to every task.
-FREQUENT_PIECES = 100_000
+FREQUENT_PIECES = 50_000
 BUCKETS = 1 << 16
 NO_RANK = 2 ** 31 - 1
 SEED = 42
@@ -115,7 +115,8 @@ def frequent_pieces(docs: DataFrame, ranks: dict[bytes, int], text_column: str =
     # (?U) gives Java's \s its Unicode meaning.
     pieces = F.regexp_extract_all(F.col(text_column).cast("string"), F.lit(f"(?U){PATTERN}"), F.lit(0))
     counted = docs.select(F.explode(pieces).alias("piece")).groupBy("piece").count()
-    common = counted.orderBy(F.desc("count"), "piece").limit(most)
+    # The fold takes time with the square of a piece's length; longer ones are merged in the tasks.
+    common = counted.where(F.length("piece") <= LONGEST_WORD).orderBy(F.desc("count"), "piece").limit(most)
     spread = common.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     latin = F.decode(F.encode("piece", "UTF-8"), "ISO-8859-1")
     rows = spread.select("piece", encode_piece(latin, Ranks(ranks)).alias("ids")).collect()

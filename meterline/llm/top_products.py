@@ -50,7 +50,9 @@ def _blocks(vectors: DataFrame, bucket: Column, rows: int) -> DataFrame:
     """One row per block of up to about ``rows`` vectors of one bucket and dimension."""
     keyed = vectors.withColumns({"dimension": F.size("vector"), "bucket": bucket})
     sizes = keyed.groupBy("dimension", "bucket").agg(F.ceil(F.count("*") / rows).alias("parts"))
-    keyed = keyed.join(sizes, ["dimension", "bucket"]).withColumn(
+    # Doubles allow some 7,000 buckets a dimension, so the sizes are small, and broadcasting them
+    # leaves the rows of a large bucket free to go to different tasks.
+    keyed = keyed.join(F.broadcast(sizes), ["dimension", "bucket"]).withColumn(
         "part", F.pmod(F.xxhash64("id"), F.col("parts")))
 
     def pack(group: pa.Table) -> pa.Table:
