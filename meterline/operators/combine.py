@@ -55,6 +55,13 @@ def find_column(columns: Iterable[str], name: str) -> str | None:
     return None
 
 
+def _whole(number: Column, source: str) -> Column:
+    """A whole number delivered as a fraction type: NaN reads as NULL, a true fraction is an error."""
+    message = F.concat(F.lit(f"column {source} should hold whole numbers, but has "), number.cast("string"))
+    return F.when(number.isNotNull() & ~F.isnan(number),
+                  F.when(number == F.rint(number), number).otherwise(F.raise_error(message).cast("double")))
+
+
 def conform_feed(df: DataFrame, fleet: str, tag_column: str = "taxi_type",
                  renames: dict[str, str] | None = None) -> DataFrame:
     """Rename, cast and pad one feed to the unified columns and tag its fleet.
@@ -87,6 +94,8 @@ def conform_feed(df: DataFrame, fleet: str, tag_column: str = "taxi_type",
                 f"{fleet} feed column {source} has type {types[source].simpleString()}, "
                 f"which cannot be conformed to {dtype.simpleString()}")
         c = F.col(f"`{source}`")
+        if isinstance(types[source], (T.FloatType, T.DoubleType)) and isinstance(dtype, (T.IntegerType, T.LongType)):
+            c = _whole(c, source)
         out.append((c if types[source] == dtype else c.cast(dtype)).alias(name))
     return df.select(out)
 

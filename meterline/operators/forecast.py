@@ -1,9 +1,9 @@
 """Seasonal forecast of hourly pickups per zone for the week after the data.
 
 The forecast for a zone, weekday and hour is the mean pickup count of that
-weekly slot over the last ``weeks`` full weeks before the forecast week, a
-week without pickups in the slot counting as zero. It is the classic
-seasonal-average baseline for weekly and daily demand cycles.
+weekly slot over the last ``weeks`` complete weeks, a week without pickups in
+the slot counting as zero. It is the classic seasonal-average baseline for
+weekly and daily demand cycles.
 
 One aggregate over the trips in the history window computes it; slots
 without any pickup in the window are not listed (their forecast is 0), so
@@ -20,34 +20,44 @@ from pyspark.sql import functions as F
 from meterline.functions.aggregates import row_count
 
 
-def forecast_week_start(trips: DataFrame, year: int | None = 2024) -> dt.date | None:
-    """The Monday after the last pickup (within ``year`` if given): the week to forecast."""
-    ts = F.col("pickup_datetime")
-    rows = trips if year is None else trips.where(F.year(ts) == F.lit(year))
-    last = rows.agg(F.max(F.to_date(ts))).first()[0]
-    if last is None:
-        return None
-    return last + dt.timedelta(days=7 - last.weekday())
+#: Of the trips of a usual day; the few pickups that wrong clocks date ahead fall short of it.
+LEAST_DAY_SHARE = 0.25
+
+
+def last_busy_day(trips: DataFrame) -> dt.date | None:
+    """The last date with a fair share of a usual day's pickups.
+
+    A usual day is the one that the median trip falls on, so stray dates
+    hardly weigh.
+    """
+    days = trips.groupBy(F.to_date("pickup_datetime").alias("day")).agg(row_count().alias("trips"))
+    days.persist()
+    usual = days.agg(F.percentile("trips", 0.5, F.col("trips"))).first()[0] or 0
+    last = days.where(F.col("trips") >= LEAST_DAY_SHARE * usual).agg(F.max("day")).first()[0]
+    days.unpersist()
+    return last
 
 
-def zone_demand_forecast(enriched: DataFrame, week_start: dt.date | None = None, weeks: int = 4,
-                         year: int | None = 2024) -> DataFrame:
-    """Forecast pickups per (pickup zone, hour) of the week starting ``week_start``.
+def zone_demand_forecast(enriched: DataFrame, last_day: dt.date | None, weeks: int = 4) -> DataFrame:
+    """Forecast pickups per (pickup zone, hour) of the first week that begins after ``last_day``.
 
-    Columns: pickup_zone, forecast_hour (the wall-clock hour forecast),
-    pickup_day_of_week, pickup_hour, forecast_trips (mean over the history
-    weeks) and history_weeks.
+    ``last_day`` is the last date whose trips are all there; without one the
+    result is empty. Columns: pickup_zone, forecast_hour (the wall-clock hour
+    forecast), pickup_day_of_week, pickup_hour, forecast_trips (mean over the
+    history weeks) and history_weeks.
     """
     spark = enriched.sparkSession
-    start = week_start or forecast_week_start(enriched, year)
-    if start is None:
+    if last_day is None:
         return spark.createDataFrame(
             [], "pickup_zone string, forecast_hour timestamp_ntz, pickup_day_of_week string, "
                 "pickup_hour int, forecast_trips double, history_weeks int")
-    history_start = start - dt.timedelta(weeks=weeks)
+    start = last_day + dt.timedelta(days=7 - last_day.weekday())
+    # The week that last_day breaks off in is not complete.
+    history_end = start if last_day.weekday() == 6 else start - dt.timedelta(weeks=1)
+    history_start = history_end - dt.timedelta(weeks=weeks)
     ts = F.col("pickup_datetime")
     window = enriched.where((ts >= F.lit(dt.datetime.combine(history_start, dt.time())).cast("timestamp_ntz"))
-                            & (ts < F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")))
+                            & (ts < F.lit(dt.datetime.combine(history_end, dt.time())).cast("timestamp_ntz")))
     # Days since the Monday of the week: 0 for Monday to 6 for Sunday.
     day_index = (F.dayofweek(ts) + F.lit(5)) % F.lit(7)
     counts = (window.groupBy("pickup_zone", day_index.alias("day_index"), "pickup_day_of_week", "pickup_hour")

@@ -33,7 +33,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
 
     r(v) = (1 - d) / N + d * (sum_u r(u) w(u, v) / W(u) + D / N), where D is
     the rank held by nodes without out-edges. Iterates until the L1 change
-    falls below ``tolerance``. Each iteration checkpoints the new ranks to
+    falls below ``tolerance``, and raises if ``max_iterations`` don't get there. Each iteration checkpoints the new ranks to
     the session's checkpoint folder, which cuts the lineage (and survives a
     lost executor), then one small job returns the change and the rank of
     the dangling nodes.
@@ -44,11 +44,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     tasks, while a large graph still spreads over as many tasks as it needs.
     """
     spark = edges.sparkSession
+    edges = edges.checkpoint()  # the trips behind the edges are read once
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     normalised = (edges.join(out_weight, "src")
-                  .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-                  .checkpoint())
-    parts = partitions or max(1, math.ceil(normalised.count() / edges_per_partition))
+                  .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
+    parts = partitions or max(1, math.ceil(edges.count() / edges_per_partition))
     links = normalised.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
              .distinct()
@@ -63,6 +63,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         return spark.createDataFrame([], "location_id int, rank double")
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling_rank = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    converged = False
     for _ in range(max_iterations):
         contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node"))
@@ -78,8 +79,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                  .first())
         ranks = new
         dangling_rank = stats["dangling_rank"] or 0.0
-        if stats["change"] < tolerance:
+        converged = stats["change"] < tolerance
+        if converged:
             break
     links.unpersist()
     nodes.unpersist()
+    if not converged:
+        raise RuntimeError(f"ranks still change by {stats['change']:g} after {max_iterations} iterations")
     return ranks.select(F.col("node").cast("int").alias("location_id"), "rank")

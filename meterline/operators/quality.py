@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import row_count
-from meterline.functions.ids import is_decimal_id, location_id
+from meterline.functions.ids import is_decimal_id
 from meterline.functions.time import month_start
 from meterline.operators.clean import DEFAULT_RULES, Rule, any_failure, with_rule_flags
 from meterline.operators.zones import ZoneLookup, anti_match
@@ -68,7 +68,8 @@ def out_of_period_trips(unified: DataFrame, year: int = 2024) -> DataFrame:
 def zone_lookup_issues(lookup: DataFrame) -> DataFrame:
     """Lookup rows with a problem, first that applies: bad_id, repeated_id,
     padded_id, missing_name. Rows without a problem are left out."""
-    parsed = lookup.withColumn("_id", location_id("LocationID"))
+    parsed = lookup.withColumn(
+        "_id", F.when(is_decimal_id("LocationID"), F.trim("LocationID").try_cast("decimal(38,0)")))
     repeats = (parsed.where(F.col("_id").isNotNull()).groupBy("_id")
                .agg(row_count().alias("_copies")))
     joined = parsed.join(repeats, "_id", "left")

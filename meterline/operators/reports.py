@@ -365,13 +365,16 @@ def airport_pickup_summary(airport_trips: DataFrame) -> DataFrame:
 def borough_zone_rollup(with_borough_zone: DataFrame) -> DataFrame:
     """Trips and revenue per (borough, zone), per borough and overall.
 
-    One ``rollup`` aggregate; ``grouping_id`` tells a subtotal row from a
+    Trips are counted per zone first, so ``rollup``, which repeats its input
+    for every level, repeats those few rows and not the trips. ``grouping_id`` tells a subtotal row from a
     group whose borough or zone is genuinely NULL.
     """
     g = F.grouping_id("pickup_borough", "pickup_zone")
-    agg = (with_borough_zone.rollup("pickup_borough", "pickup_zone")
-           .agg(g.alias("_level"), row_count().alias("total_trips"),
-                total("total_amount").alias("revenue")))
+    zones = (with_borough_zone.groupBy("pickup_borough", "pickup_zone")
+             .agg(row_count().alias("trips"), total("total_amount").alias("paid")))
+    agg = (zones.rollup("pickup_borough", "pickup_zone")
+           .agg(g.alias("_level"), F.coalesce(F.sum("trips"), F.lit(0)).alias("total_trips"),
+                total("paid").alias("revenue")))
     level = (F.when(F.col("_level") == 0, F.lit("zone"))
              .when(F.col("_level") == 1, F.lit("borough")).otherwise(F.lit("all")))
     return agg.select(level.alias("level"), "pickup_borough", "pickup_zone", "total_trips", "revenue")
@@ -380,11 +383,12 @@ def borough_zone_rollup(with_borough_zone: DataFrame) -> DataFrame:
 def zone_median_total(enriched: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of total paid per zone (linear interpolation).
 
-    ``percentile`` keeps a count per distinct value and merges partial
-    states, so its memory follows the distinct totals, not the rows.
+    Equal totals of a zone are counted first, so ``percentile`` reads one row
+    per distinct total with its frequency, not the trips.
     """
     rows = enriched.where(F.col("total_amount").isNotNull())
-    agg = rows.groupBy("pickup_zone").agg(
-        row_count().alias("trips"), F.percentile("total_amount", [0.5, 0.9]).alias("_p"))
+    totals = rows.groupBy("pickup_zone", "total_amount").agg(row_count().alias("trips"))
+    agg = totals.groupBy("pickup_zone").agg(
+        F.sum("trips").alias("trips"), F.percentile("total_amount", [0.5, 0.9], F.col("trips")).alias("_p"))
     return agg.select("pickup_zone", "trips",
                       F.col("_p")[0].alias("p50_total_amount"), F.col("_p")[1].alias("p90_total_amount"))

@@ -43,9 +43,8 @@ def enriched_trips(spark: SparkSession, root: str) -> DataFrame:
 def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
     """Trips the cleaning drops, with one flag per failed rule.
 
-    The load is written once, split into its valid and rejected halves, to a
-    fresh folder under the session's checkpoint folder; the rejected half is
-    read back from there.
+    They are written to a quarantine table of their own, in a fresh folder
+    under the session's checkpoint folder, and read back from there.
     """
     path = new_folder(spark, "quarantine")
     jobs.write_quarantine(_data(spark, root).with_duration(), path)
@@ -321,7 +320,8 @@ def total_amount_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.zone_demand_forecast(_data(spark, root).enriched())
+    data = _data(spark, root)
+    return forecast.zone_demand_forecast(data.enriched(), forecast.last_busy_day(data.valid()))
 
 
 def _stream_run(spark: SparkSession, purpose: str) -> StreamRun:
@@ -355,7 +355,7 @@ def stream_rule_failure_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_hourly_zone_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Event-time hourly pickups per zone with a six-hour lateness bound."""
+    """Event-time hourly pickups per zone, and how many came over six hours late."""
     data = _data(spark, root)
     run = _stream_run(spark, "stream-hourly")
     start_hourly_zone_counts(spark, data.feeds, data.zones(), run, max_files_per_trigger=1).awaitTermination()

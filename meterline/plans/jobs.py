@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterline.functions.aggregates import row_count
 from meterline.functions.time import month_start
 from meterline.operators import reports
-from meterline.operators.clean import DEFAULT_RULES, Rule, any_failure, with_rule_flags
+from meterline.operators.clean import DEFAULT_RULES, Rule, rejected
 from meterline.schema import ENRICHED_COLUMNS, REPORT_SCHEMAS, UNIFIED_COLUMNS
 from meterline.sources.sinks import (date_folders, iso_date, read_checked, read_dated_history,
                                      write_dated, write_partitioned)
@@ -116,6 +116,8 @@ def store_enriched(enriched: DataFrame, path: str) -> DataFrame:
     """
     spark = enriched.sparkSession
     table = enriched.select(*ENRICHED_COLUMNS).withColumn("pickup_month", month_start("pickup_datetime"))
+    # Even pieces of each partition keep the number of files small, however many tasks read the trips.
+    table = table.hint("rebalance", *[F.col(c) for c in STORE_PARTITIONS])
     write_partitioned(table, path, list(STORE_PARTITIONS))
     written = table.select(*STORE_PARTITIONS).distinct()
     saved = read_enriched_store(spark, path)
@@ -131,31 +133,12 @@ def read_enriched_store(spark: SparkSession, path: str) -> DataFrame:
 
 def write_quarantine(trips_with_duration: DataFrame, path: str,
                      rules: tuple[Rule, ...] = DEFAULT_RULES) -> None:
-    """Write one load split into valid trips and rejected trips, in one pass.
-
-    Rows go to ``<path>/trip_status=valid`` or ``<path>/trip_status=rejected``
-    with one failure flag per rule; one scan of the feeds feeds both halves.
-    """
-    flagged = with_rule_flags(trips_with_duration, rules)
-    status = F.when(any_failure(rules), F.lit("rejected")).otherwise(F.lit("valid"))
-    (flagged.withColumn("trip_status", status)
-     .write.mode("overwrite").partitionBy("trip_status").parquet(path))
+    """Write the trips of one load that fail a rule, with one failure flag per rule."""
+    rejected(trips_with_duration, rules).write.mode("overwrite").parquet(path)
 
 
 def read_quarantined(spark: SparkSession, path: str,
                      rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
-    """The rejected half of a quarantined load, with its failure flags."""
+    """The rejected trips of a load, with their failure flags."""
     columns = list(UNIFIED_COLUMNS) + ["duration_sec"] + [r.flag for r in rules]
-    return _part(spark, path, "rejected").select(*columns)
-
-
-def read_accepted(spark: SparkSession, path: str) -> DataFrame:
-    """The valid half of a quarantined load, without the flags."""
-    columns = list(UNIFIED_COLUMNS) + ["duration_sec"]
-    return _part(spark, path, "valid").select(*columns)
-
-
-def _part(spark: SparkSession, path: str, status: str) -> DataFrame:
-    # A filter on the partition column prunes the other half's files, and
-    # still reads when one half happens to be empty.
-    return spark.read.parquet(path).where(F.col("trip_status") == F.lit(status))
+    return spark.read.parquet(path).select(*columns)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -126,31 +126,38 @@ def start_rule_failure_counts(spark: SparkSession, feeds: Sequence[Feed], run: S
 
 
 def start_hourly_zone_counts(spark: SparkSession, feeds: Sequence[Feed], zones: ZoneLookup, run: StreamRun,
-                             lateness: str = "6 hours",
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Event-time hourly pickups per zone; a window closes ``lateness`` after the newest pickup seen.
+    """Count hourly pickups per zone, each trip once, however late it arrives.
 
-    Rows arriving after their window closed are left out by the watermark,
-    which also bounds the state to the open windows. Each micro-batch
-    writes the windows it changed into its own folder; the newest count per
-    window is the current one.
+    Every micro-batch is aggregated on its own and writes its counts to its
+    own folder, which a re-run overwrites. Nothing is kept between batches, so
+    a stray pickup far ahead cannot close the hours of trips still to come;
+    which counts came late is told by :func:`read_hourly_zone_counts`.
     """
-    trips = enrich(with_duration(unified_stream(spark, feeds, max_files_per_trigger)), zones)
-    timed = trips.withColumn("event_time", as_event_time("pickup_datetime")).withWatermark("event_time", lateness)
-    counts = (timed.groupBy(F.window("event_time", "1 hour").alias("w"), "pickup_zone")
-              .agg(row_count().alias("trips")))
+    trips = with_duration(unified_stream(spark, feeds, max_files_per_trigger))
+    zones.broadcastable()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(epoch_seconds_to_ntz(F.unix_timestamp("w.start")).alias("window_start"),
-                      "pickup_zone", "trips", F.lit(batch_id).cast("bigint").alias("epoch"))
+        hour = F.window(as_event_time("pickup_datetime"), "1 hour").alias("w")
+        (enrich(batch, zones).groupBy(hour, "pickup_zone")
+         .agg(row_count().alias("trips"), F.max("pickup_datetime").alias("newest"))
+         .select(epoch_seconds_to_ntz(F.unix_timestamp("w.start")).alias("window_start"),
+                 "pickup_zone", "trips", "newest", F.lit(batch_id).cast("bigint").alias("epoch"))
          .write.mode("overwrite").parquet(f"{run.output}/batch_id={batch_id}"))
 
-    return run.start(counts.writeStream.outputMode("update").foreachBatch(write_batch))
+    return run.start(trips.writeStream.foreachBatch(write_batch))
+
 
+def read_hourly_zone_counts(spark: SparkSession, path: str, lateness: str = "6 hours") -> DataFrame:
+    """All trips of every (hour window, zone), and how many of them came after the window had closed.
 
-def read_hourly_zone_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The newest count of every (hour window, zone) the stream has written."""
-    rows = spark.read.parquet(path)
-    latest = rows.groupBy("window_start", "pickup_zone").agg(F.max_by("trips", "epoch").alias("trips"))
-    return latest.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                         "pickup_zone", "trips")
+    A window closes once an earlier batch held a pickup ``lateness`` past its
+    end. Only one row per batch is put in order by a single task.
+    """
+    counts = spark.read.parquet(path).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+    earlier = Window.orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    closed = (counts.groupBy("epoch").agg(F.max("newest").alias("newest"))
+              .select("epoch", (F.max("newest").over(earlier) - F.expr(f"INTERVAL {lateness}")).alias("closed_until")))
+    late = F.when(F.col("window_end") <= F.col("closed_until"), F.col("trips")).otherwise(0)
+    return (counts.join(closed, "epoch").groupBy("window_start", "window_end", "pickup_zone")
+            .agg(F.sum("trips").alias("trips"), F.sum(late).alias("late_trips")))

@@ -15,7 +15,8 @@ from meterline.operators import quality, reports
 from meterline.operators.clean import rejected
 from meterline.operators.combine import FeedSchemaError, conform_feed
 from meterline.operators.zones import ZoneLookup, attach_zones
-from meterline.schema import ENRICHED_COLUMNS, UNIFIED_COLUMNS, UNIFIED_TYPES
+from meterline.schema import ENRICHED_COLUMNS, LOOKUP_COLUMNS, LOOKUP_SCHEMA, UNIFIED_COLUMNS, UNIFIED_TYPES
+from meterline.sources.lookup import read_zone_lookup
 from meterline.sources.tables import TripData
 
 
@@ -172,3 +173,28 @@ def test_lookup_too_large_to_broadcast_gives_the_same_rows(spark, request, folde
         assert_same_rows(shuffled.collect(), broadcast.collect(), shuffled.columns)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_lookup_from_csv_is_read_by_header_name(spark, scratch):
+    path = f"{scratch}/zones.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('service_zone,note,Zone,LocationID,Borough\nBoro Zone,x,"Oak, ""Old"" Park\nEast", 12,""\n,,,7,B\n')
+    rows = [tuple(r) for r in read_zone_lookup(spark, path).select(*LOOKUP_COLUMNS).collect()]
+    named = [dict(zip(LOOKUP_COLUMNS, r)) for r in rows]
+    assert named == [{"LocationID": " 12", "Borough": "", "Zone": 'Oak, "Old" Park\nEast', "service_zone": "Boro Zone"},
+                     {"LocationID": "7", "Borough": "B", "Zone": None, "service_zone": None}]
+
+
+def test_ids_too_wide_for_an_integer_are_compared_too(spark):
+    lookup = spark.createDataFrame([("99999999999", "B", "A", "N"), ("099999999999", "B", "A", "N"), ("5", "B", "A", "N")],
+                                   LOOKUP_SCHEMA)
+    assert [r.issue for r in quality.zone_lookup_issues(lookup).collect()] == ["repeated_id"] * 2
+
+
+def test_whole_numbers_delivered_as_fractions(spark, scratch):
+    trips = trip_data(spark, scratch, legacy_rows=[legacy()]).feeds
+    frame = next(feed for feed in trips if "legacy" in feed.name).read(spark)
+    nan = conform_feed(frame.withColumn("passenger_count", F.lit(float("nan"))), "yellow")
+    assert nan.first()["passenger_count"] is None
+    with pytest.raises(Exception, match="passenger_count should hold whole numbers"):
+        conform_feed(frame.withColumn("passenger_count", F.lit(1.5)), "yellow").collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from builders import green, trip_data, yellow
 from frames import assert_same_rows
@@ -82,3 +83,9 @@ def test_zone_summary_store_merges_late_batches_once(spark, scratch):
     assert_same_rows(store.table().collect(), want.collect(), want.columns)
     weekday = reports.zone_weekday_summary(all_rows.enriched())
     assert_same_rows(store.weekday_table().collect(), weekday.collect(), weekday.columns)
+
+
+def test_page_rank_says_when_it_does_not_converge(spark):
+    frame = spark.createDataFrame([(1, 2, 3), (2, 3, 1), (3, 1, 2), (3, 2, 5)], "src int, dst int, weight bigint")
+    with pytest.raises(RuntimeError, match="after 3 iterations"):
+        graph.page_rank(frame, max_iterations=3)

@@ -81,10 +81,16 @@ def test_store_overwrites_only_written_partitions(spark, small, scratch):
     assert jobs.read_enriched_store(spark, scratch).count() == enriched.count()
 
 
-def test_quarantine_halves_hold_every_row_once(spark, small, scratch):
+def test_store_files_do_not_multiply_with_tasks(spark, small, scratch):
+    enriched = TripData.in_folder(spark, small).enriched().repartition(40)
+    partitions = jobs.store_enriched(enriched, scratch).count()
+    files = glob.glob(f"{scratch}/*/*/part-*.parquet")
+    assert partitions <= len(files) <= 2 * partitions
+
+
+def test_quarantine_holds_only_rejected_trips(spark, small, scratch):
     data = TripData.in_folder(spark, small)
     jobs.write_quarantine(data.with_duration(), scratch)
-    valid = jobs.read_accepted(spark, scratch)
-    bad = jobs.read_quarantined(spark, scratch)
-    assert valid.count() + bad.count() == data.unified().count()
-    assert valid.exceptAll(data.valid()).count() == 0 and data.valid().exceptAll(valid).count() == 0
+    stored = spark.read.parquet(scratch)
+    assert stored.where("not (bad_distance or bad_fare or bad_duration)").count() == 0
+    assert jobs.read_quarantined(spark, scratch).count() + data.valid().count() == data.unified().count()

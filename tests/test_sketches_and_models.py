@@ -85,7 +85,7 @@ def test_forecast_is_the_mean_of_the_last_weeks(spark, small):
     enriched = TripData.in_folder(spark, small).enriched()
     start = dt.date(2024, 6, 3)
     got = {(r.pickup_zone, r.forecast_hour): r.forecast_trips
-           for r in catalog.forecast.zone_demand_forecast(enriched, start, weeks=4).collect()}
+           for r in catalog.forecast.zone_demand_forecast(enriched, start - dt.timedelta(days=1), weeks=4).collect()}
     history = enriched.where((F.col("pickup_datetime") >= F.lit("2024-05-06").cast("timestamp_ntz"))
                              & (F.col("pickup_datetime") < F.lit("2024-06-03").cast("timestamp_ntz"))).collect()
     want: dict = {}
@@ -95,3 +95,18 @@ def test_forecast_is_the_mean_of_the_last_weeks(spark, small):
         want[(r.pickup_zone, slot)] = want.get((r.pickup_zone, slot), 0) + 0.25
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k]) for k in want)
+
+
+def test_forecast_leaves_out_the_week_that_the_data_breaks_off_in(spark, scratch):
+    import datetime as dt
+
+    from builders import trip_data, yellow
+    # Made-up trips: five a day until Wednesday 2024-03-27, and one stray pickup a year ahead.
+    at = [dt.datetime(2024, 2, 19, 9) + dt.timedelta(days=i // 5) for i in range(5 * 38)] + [dt.datetime(2025, 5, 1, 9)]
+    data = trip_data(spark, scratch, yellow_rows=[
+        yellow(pickup=t, dropoff=t + dt.timedelta(minutes=10), pu=1) for t in at])
+    last = catalog.forecast.last_busy_day(data.valid())
+    assert last == dt.date(2024, 3, 27)
+    rows = catalog.forecast.zone_demand_forecast(data.enriched(), last).collect()
+    assert {r.forecast_trips for r in rows} == {5.0}
+    assert sorted(r.forecast_hour for r in rows) == [dt.datetime(2024, 4, 1 + i, 9) for i in range(7)]

@@ -1,5 +1,5 @@
 """Streaming jobs end equal to the batch results, also across a stop and a crashed batch,
-and event-time windows leave out rows that arrive behind the lateness bound."""
+and hourly windows count every trip and tell which came behind the lateness bound."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import glob
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from builders import ZONES, yellow
@@ -93,14 +94,28 @@ def test_live_reports_survive_a_restart(spark, small, scratch):
     assert_same_rows(got.collect(), catalog.rule_failure_counts(spark, small).collect(), got.columns)
 
 
-def test_hourly_windows_count_each_trip_once(spark, small):
-    counts = catalog.stream_hourly_zone_counts(spark, small)
-    total = counts.agg({"trips": "sum"}).first()[0]
-    assert total <= catalog.enriched_trips(spark, small).count()
-    assert counts.groupBy("window_start", "pickup_zone").count().where("count > 1").count() == 0
-
-
-def test_hourly_windows_leave_out_rows_behind_the_lateness_bound(spark, scratch):
+def test_hourly_windows_count_every_trip_however_the_files_are_cut(spark, small, scratch):
+    pieces = split_feeds(small, scratch)
+    ahead = pq.read_table(pieces["yellow_trips"][0]).slice(0, 400).to_pandas()
+    ahead["pickup_datetime"] += dt.timedelta(days=60 * 365)  # clocks that are wrong on purpose
+    ahead["dropoff_datetime"] += dt.timedelta(days=60 * 365)
+    pq.write_table(pa.Table.from_pandas(ahead, pq.read_schema(pieces["yellow_trips"][0]), preserve_index=False),
+                   f"{scratch}/pieces/yellow_trips/part-00.parquet")
+    feeds = [Feed(name, fleet, (f"{scratch}/pieces/{name}",), schema) for name, fleet, schema in STANDARD_FEEDS]
+    data = TripData(spark, feeds, f"{small}/taxi_zones.parquet")
+    run = StreamRun(f"{scratch}/hourly", f"{scratch}/ck_hourly")
+    start_hourly_zone_counts(spark, feeds, data.zones(), run, max_files_per_trigger=1).awaitTermination()
+    counts = read_hourly_zone_counts(spark, run.output)
+    got = {(r.window_start, r.pickup_zone): r.trips for r in counts.collect()}
+    want = {}
+    for row in data.enriched().select("pickup_datetime", "pickup_zone").collect():
+        key = row.pickup_datetime.replace(minute=0, second=0, microsecond=0), row.pickup_zone
+        want[key] = want.get(key, 0) + 1
+    assert got == want
+    assert counts.where("late_trips > 0").count() > 0
+
+
+def test_hourly_windows_tell_which_trips_came_late(spark, scratch):
     def at(hour, minute):
         return dt.datetime(2024, 3, 4, hour, minute)
 
@@ -125,6 +140,7 @@ def test_hourly_windows_leave_out_rows_behind_the_lateness_bound(spark, scratch)
     start_hourly_zone_counts(spark, feeds, zones, run, max_files_per_trigger=1).awaitTermination()
     arrive([trip(9, 30, 1), trip(10, 40, 1), trip(14, 30, 1), trip(15, 20, 2)], 1)
     start_hourly_zone_counts(spark, feeds, zones, run, max_files_per_trigger=1).awaitTermination()
-    got = {(r.window_start, r.pickup_zone): r.trips for r in read_hourly_zone_counts(spark, run.output).collect()}
-    assert got == {(at(10, 0), "Alpha Field"): 1, (at(20, 0), "Beta Park"): 1,
-                   (at(14, 0), "Alpha Field"): 1, (at(15, 0), "Beta Park"): 1}
+    got = {(r.window_start.hour, r.pickup_zone): (r.trips, r.late_trips)
+           for r in read_hourly_zone_counts(spark, run.output).collect()}
+    assert got == {(9, "Alpha Field"): (1, 1), (10, "Alpha Field"): (2, 1), (20, "Beta Park"): (1, 0),
+                   (14, "Alpha Field"): (1, 0), (15, "Beta Park"): (1, 0)}
