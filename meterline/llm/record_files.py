@@ -5,7 +5,8 @@ are little-endian::
 
     length     unsigned 64 bits    bytes of data
     check      unsigned 32 bits    masked CRC-32 of the length's eight bytes
-    data                           document id (signed 64 bits), then token ids (unsigned 32 bits each)
+    data                           document id (signed 64 bits), bytes per token id (unsigned 8 bits: 2,
+                                   or 4 if an id needs it), then the token ids (unsigned)
     check      unsigned 32 bits    masked CRC-32 of the data
     end        one byte            \n
 
@@ -30,6 +31,7 @@ import struct
 from collections.abc import Iterable, Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,15 +51,17 @@ def masked(check: int) -> int:
 
 
 def framed(doc_id: int, ids: bytes) -> bytes:
-    """One record, without the byte that ends it."""
-    data = struct.pack("<q", doc_id) + ids
+    """One record of 32-bit ids, without the byte that ends it."""
+    wide = np.frombuffer(ids, "<u4")
+    width = 2 if wide.max(initial=0) < 1 << 16 else ID_BYTES
+    data = struct.pack("<qB", doc_id, width) + wide.astype(f"<u{width}").tobytes()
     length = struct.pack("<Q", len(data))
     return b"".join((length, struct.pack("<I", masked(crc32(length))), data,
                      struct.pack("<I", masked(crc32(data)))))
 
 
-def frames(content: bytes) -> Iterator[tuple[int, int, int, memoryview]]:
-    """Offset, length with the end byte, document id and id bytes of each record of a file.
+def frames(content: bytes) -> Iterator[tuple[int, int, int, bytes]]:
+    """Offset, length with the end byte, document id and 32-bit ids of each record of a file.
 
     Raises if a checksum doesn't match or the file ends inside a record.
     """
@@ -71,7 +75,8 @@ def frames(content: bytes) -> Iterator[tuple[int, int, int, memoryview]]:
         data = view[at + 12:at + 12 + size]
         if struct.unpack_from("<I", view, at + 12 + size)[0] != masked(crc32(data)):
             raise ValueError(f"damaged record at byte {at}")
-        yield at, size + 17, struct.unpack_from("<q", data)[0], data[8:]
+        doc_id, width = struct.unpack_from("<qB", data)
+        yield at, size + 17, doc_id, np.frombuffer(data[9:], f"<u{width}").astype("<u4").tobytes()
         at += size + 17
 
 

@@ -82,7 +82,7 @@ def test_records_with_odd_ids_and_without_rows(spark, vocabularies, scratch):
 def test_damaged_records_are_refused():
     record = record_files.framed(7, struct.pack("<3I", 1, 2, 3)) + b"\n"
     assert [bytes(ids) for _, _, _, ids in record_files.frames(record * 2)] == [struct.pack("<3I", 1, 2, 3)] * 2
-    for at in (0, 9, 14, 25, 33):
+    for at in (0, 9, 14, 25, 28):
         damaged = bytearray(record)
         damaged[at] ^= 1  # made up for the test
         with pytest.raises(ValueError):
