@@ -1,16 +1,23 @@
 """Find licence notices in documents by their likeness to known texts.
 
-A licence is named in a line or stated in a paragraph, seldom word for word.
-So every line and paragraph is put in lower case without punctuation, and its
-word pairs are compared with those of each template by the Dice coefficient,
-2 * shared / (pairs of one + pairs of the other). The coefficient can only
-reach the threshold if the two sizes are near enough, which rules out most
-templates before any comparison; blocks without a pair known from any template
-are not compared at all. Neither changes the result.
+A licence is named in a sentence or stated in a few paragraphs, seldom word for
+word, and often with other words around it or inside a comment block. So the
+text is put in lower case without punctuation and line ends, and the word pairs
+of every stretch of it are compared with those of each template by the Dice
+coefficient, 2 * shared / (pairs of one + pairs of the other). A stretch can
+only reach the threshold if it and the text as a whole share enough of the
+template's pairs, which rules out most templates before any comparison, and if
+the two sizes are near enough, which ends the stretch. Neither changes the
+result.
+
+Templates of related licences resemble the same stretch. Of matches that
+overlap, the one that explains most counts: its shared pairs less half of those
+that only one side has.
 
 Defined cases: a null or empty text has no licence; ties go to the template
-listed first; repeated rows are scanned each; an empty table gives an empty
-result.
+listed first; a mere reservation of rights stands beside many licences, so it
+is a document's licence only if there is no other; repeated rows are scanned
+each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,6 +32,7 @@ from pyspark.sql import functions as F
 from meterline.llm.batches import slices
 
 LEAST_DICE = 0.8
+RESERVED = "LicenseRef-Proprietary"
 
 #: Notices and short licence texts by SPDX identifier.
 TEMPLATES: tuple[tuple[str, str], ...] = (
@@ -67,11 +75,10 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
 )
 
 _WORD = re.compile(r"[^\W_]+")
-_BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
 
 Pair = tuple[str, str]
 
@@ -82,37 +89,75 @@ def word_pairs(text: str) -> set[Pair]:
     return set(zip(words, words[1:]))
 
 
+def main_licence(found: dict[str, float]) -> str | None:
+    """The likest of the identifiers found; a reservation of rights only if it is alone."""
+    return max(found, key=lambda name: (name != RESERVED, found[name]), default=None)
+
+
 class LicenceScanner:
-    """Compares blocks of text with templates given as identifier and text."""
+    """Compares stretches of text with templates given as identifier and text."""
 
     def __init__(self, templates: Iterable[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE):
         self.templates = [(name, word_pairs(text)) for name, text in templates]
         self.least = least
+        self.ratio = least / (2 - least) - 1e-9  # the margin covers rounding
         self.known = frozenset().union(*[pairs for _, pairs in self.templates])
 
     def compare(self, pairs: set[Pair]) -> tuple[str, float] | None:
         """The likest template that reaches the threshold."""
-        found, ratio = None, self.least / (2 - self.least) - 1e-9  # the margin covers rounding
+        found = None
         for name, template in self.templates:
             # Even if the smaller set lies wholly in the larger, Dice is 2 * small / (small + large).
-            if min(len(pairs), len(template)) < ratio * max(len(pairs), len(template)):
+            if min(len(pairs), len(template)) < self.ratio * max(len(pairs), len(template)):
                 continue
             dice = 2 * len(pairs & template) / (len(pairs) + len(template))
             if dice >= self.least and (found is None or dice > found[1]):
                 found = name, dice
         return found
 
+    def stretches(self, pairs: list[Pair], template: set[Pair]) -> Iterator[tuple[float, int, int]]:
+        """How much it explains, start and end of the likest stretch from each pair of ``template`` in a text."""
+        most = len(template) / self.ratio
+        for start, first in enumerate(pairs):
+            if first not in template:
+                continue
+            seen, shared, best = set(), 0, None
+            for at in range(start, len(pairs)):
+                pair = pairs[at]
+                if pair in seen:
+                    if pair == first:
+                        break  # the stretch that begins here has the same pairs
+                    continue
+                seen.add(pair)
+                if len(seen) > most:
+                    break
+                if pair in template:
+                    shared += 1
+                    size = len(seen) + len(template)
+                    dice = 2 * shared / size
+                    if dice >= self.least and (best is None or dice > best[0]):
+                        best = dice, 2 * shared - size / 2, at + 1
+            if best:
+                yield best[1], start, best[2]
+
     def scan(self, text: str | None) -> dict[str, float]:
-        """The identifiers found in the text's lines and paragraphs, with their best likeness."""
+        """The identifiers found anywhere in the text, with their best likeness."""
+        words = _WORD.findall((text or "").lower())
+        present = self.known.intersection(zip(words, words[1:]))
+        likely = [template for _, template in self.templates
+                  if len(present & template) >= max(1, self.ratio * len(template))]
+        if not likely:
+            return {}
+        pairs = list(zip(words, words[1:]))
+        matches = sorted((match for template in likely for match in self.stretches(pairs, template)),
+                         key=lambda match: -match[0])
         found: dict[str, float] = {}
-        for paragraph in _BLANK_LINE.split(text or ""):
-            lines = [word_pairs(line) for line in paragraph.split("\n")]
-            blocks = [pairs for pairs in lines if not self.known.isdisjoint(pairs)]
-            if blocks and len(lines) > 1:
-                blocks.append(word_pairs(paragraph))
-            for match in map(self.compare, blocks):
-                if match:
-                    found[match[0]] = max(match[1], found.get(match[0], 0.0))
+        taken = bytearray(len(pairs))
+        for _, start, end in matches:
+            if not any(taken[start:end]):
+                taken[start:end] = b"\1" * (end - start)
+                name, dice = self.compare(set(pairs[start:end]))
+                found[name] = max(dice, found.get(name, 0.0))
         return found
 
 
@@ -124,7 +169,7 @@ def licences(docs: DataFrame, scanner: LicenceScanner | None = None, id_column:
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             found = [scanner.scan(text) for text in rows["text"]]
-            best = [max(names, key=names.get) if names else None for names in found]
+            best = [main_licence(names) for names in found]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(rows["doc_id"], pa.int64()), "licence": pa.array(best, pa.string()),
                 "score": pa.array([names.get(b) for names, b in zip(found, best)], pa.float64()),

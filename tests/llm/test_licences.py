@@ -18,6 +18,18 @@ def test_finds_the_likest_template(spark):
     assert all(0.8 <= row["score"] <= 1 for row in found.values())
 
 
+def test_notices_among_other_words():
+    scanner = licences.LicenceScanner()
+    gpl = max((text for name, text in licences.TEMPLATES if name == "GPL-3.0-or-later"), key=len).split()
+    lines = [" ".join(gpl[i:i + 9]) for i in range(0, len(gpl), 9)]
+    comment = "\n".join(f" * {line}" for line in ["Sorts parcels by weight.", "", *lines, "", prose(3)])
+    assert scanner.scan("Copyright 2020 Acme Inc. All rights reserved.") == {"LicenseRef-Proprietary": 1}
+    assert scanner.scan("We wrote it in a week. Released under the MIT License. Have fun.") == {"MIT": 1}
+    assert scanner.scan(comment) == {"GPL-3.0-or-later": 1}
+    both = scanner.scan("Copyright 2020 Acme Inc. All rights reserved. Released under the MIT License.")
+    assert set(both) == {"MIT", "LicenseRef-Proprietary"} and licences.main_licence(both) == "MIT"
+
+
 def test_size_bounds_change_nothing():
     scanner = licences.LicenceScanner()
     for i, (_, text) in enumerate(licences.TEMPLATES):
