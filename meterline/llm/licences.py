@@ -34,6 +34,34 @@ from meterline.llm.batches import slices
 LEAST_DICE = 0.8
 RESERVED = "LicenseRef-Proprietary"
 
+_GNU_NOTICE = ("This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+               "{name} as published by the Free Software Foundation, {version}")
+_OR_LATER = "either version {} of the License, or (at your option) any later version."
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+              "promote products derived from this software without specific prior written permission.")
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    """The standard file notices of the GNU licences, for one version and for later ones too."""
+    for prefix, name, work, version in (
+            ("GPL-2.0", "General Public License", "program", "2"),
+            ("GPL-3.0", "General Public License", "program", "3"),
+            ("LGPL-2.0", "Library General Public License", "library", "2"),
+            ("LGPL-2.1", "Lesser General Public License", "library", "2.1"),
+            ("LGPL-3.0", "Lesser General Public License", "program", "3"),
+            ("AGPL-3.0", "Affero General Public License", "program", "3")):
+        yield f"{prefix}-or-later", _GNU_NOTICE.format(work=work, name=name, version=_OR_LATER.format(version))
+        yield f"{prefix}-only", _GNU_NOTICE.format(work=work, name=name, version=f"version {version} of the License.")
+        yield f"{prefix}-or-later", f"Licensed under the GNU {name}, version {version} or later."
+        yield f"{prefix}-only", f"Licensed under the GNU {name}, version {version}."
+
+
 #: Notices and short licence texts by SPDX identifier.
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -53,15 +81,15 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE "
                      "file."),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} 3. {_BSD_NAMES}"),
+    ("BSD-3-Clause", _BSD_NAMES),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", _BSD_CONDITIONS),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
-                         "the GNU General Public License as published by the Free Software Foundation, either "
-                         "version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0-only", "Licensed under the GNU Affero General Public License, version 3."),
+    *_gnu_notices(),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
                 "MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -72,6 +100,12 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
                      "License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
+                     "License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                        "International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),

@@ -30,6 +30,34 @@ def test_notices_among_other_words():
     assert set(both) == {"MIT", "LicenseRef-Proprietary"} and licences.main_licence(both) == "MIT"
 
 
+def test_related_licences_keep_their_own_names():
+    scanner = licences.LicenceScanner()
+    start = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    by = "as published by the Free Software Foundation; either version"
+    later = "of the License, or (at your option) any later version."
+    clauses = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:\n\n* Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer.\n\n* Redistributions in binary form must reproduce the "
+        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution.\n\n")
+    names = ("* Neither the name of Acme nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.\n\n")
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    texts = {
+        "GPL-2.0-or-later": f"This program {start} General Public License {by} 2 {later}",
+        "GPL-2.0-only": f"This program {start} General Public License version 2 as published by the Free Software "
+                        "Foundation.",
+        "GPL-3.0-or-later": f"This file {start} General Public License {by} 3 {later}",
+        "AGPL-3.0-or-later": f"This program {start} Affero General Public License {by} 3 {later}",
+        "LGPL-2.1-or-later": f"This library {start} Lesser General Public License {by} 2.1 {later}",
+        "LGPL-3.0-or-later": f"This library {start} Lesser General Public License {by} 3 {later}",
+        "BSD-2-Clause": clauses + end, "BSD-3-Clause": clauses + names + end,
+        "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                           "International License."}
+    assert {name: list(scanner.scan(text)) for name, text in texts.items()} == {name: [name] for name in texts}
+
+
 def test_size_bounds_change_nothing():
     scanner = licences.LicenceScanner()
     for i, (_, text) in enumerate(licences.TEMPLATES):
