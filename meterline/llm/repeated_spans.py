@@ -1,11 +1,13 @@
 """Remove passages that an earlier document, or an earlier part of the same one, already has.
 
 A text is cut into sentence parts, after a full stop, comma or other mark and
-at line ends, so that a copied passage is cut alike wherever it stands. Every
-run of several parts is hashed, equal hashes are found over the whole corpus,
-and parts that lie in a repeated run are removed, except where the run occurs
-first, in order of document id and position. A stretch of such parts stays if
-it is shorter than a passage: documents rightly share single lines.
+at line ends, and long parts at word boundaries that the words around them
+choose, so that a copied passage is cut alike wherever it stands. Every run of
+parts that is just long enough for a passage is hashed, equal hashes are found
+over the whole corpus, and parts that lie in a repeated run are removed, except
+where the run occurs first, in order of document id and position. Shorter
+copies stay: documents rightly share single lines. Of a passage that begins or
+ends inside a long part, a few words are left there.
 
 The corpus-wide count keeps one row per hash and task before its shuffle, so
 a passage that a third of all documents share stays small; adaptive execution
@@ -31,39 +33,81 @@ from pyspark.sql import functions as F
 from meterline.llm.batches import slices
 from meterline.llm.storage import saved, unused_name
 
-#: A run has as many parts as the first of these that gives it LEAST_RUN_BYTES bytes of UTF-8.
-RUN_PARTS = (3, 12, 48)
-LEAST_RUN_BYTES = 60
-#: The shortest stretch that is removed, about 25 to 30 words.
+#: The shortest passage that is removed, about 25 to 30 words.
 LEAST_PASSAGE_BYTES = 160
-PART_END = re.compile(rb"[.!?,;:][ \t\r]|\n")
+#: Marks of Chinese and Japanese need no space after them.
+PART_END = re.compile(rb"[.!?,;:][ \t\r]|\n|\xe3\x80[\x81\x82]|\xef\xbc[\x81\x8c\x9a\x9b\x9f]")
+#: Of so many neighbouring word boundaries in a part, one at least divides it.
+BOUNDARIES = 8
+#: So many bytes before a boundary decide whether it divides its part.
+CONTEXT = 8
 #: An odd constant that tells apart the order of parts in a run.
 STEP = 0x9E3779B97F4A7C15
 
 
-def sentence_parts(data: bytes) -> list[int]:
+def word_boundaries(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where words of a UTF-8 text end, from byte ``CONTEXT`` on, and a hash of the bytes before each end.
+
+    In scripts without spaces every fourth character or so, chosen by the hash, ends a word.
+    """
+    if len(data) <= CONTEXT:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    raw = np.frombuffer(data, np.uint8)
+    space = (raw == 0x20) | (raw == 0x09)
+    # The first of three bytes of a character from U+3000 to U+D7FF, or of a Thai or Lao one.
+    unspaced = (raw >= 0xE3) & (raw <= 0xED)
+    unspaced[:-1] |= (raw[:-1] == 0xE0) & (raw[1:] >= 0xB8) & (raw[1:] <= 0xBB)
+    at = np.concatenate([np.flatnonzero(space) + 1, np.flatnonzero(unspaced) + 3])
+    free = np.arange(len(at)) >= np.count_nonzero(space)
+    inside = (at >= CONTEXT) & (at < len(data))
+    at, free = at[inside], free[inside]
+    before = np.ndarray(len(data) - CONTEXT + 1, "<u8", data, strides=(1,))[at - CONTEXT]
+    value = before * np.uint64(STEP)
+    value = (value ^ (value >> np.uint64(32))) * np.uint64(STEP)
+    chosen = ~free | (value & np.uint64(3 << 20) == 0)
+    at, value = at[chosen], value[chosen]
+    order = np.argsort(at, kind="stable")
+    return at[order], value[order]
+
+
+def sentence_parts(data: bytes) -> np.ndarray:
     """Where each part of a UTF-8 text begins, and where the last one ends."""
-    ends = [m.end() for m in PART_END.finditer(data)]
-    return [0, *ends] if ends and ends[-1] == len(data) else [0, *ends, len(data)]
-
-
-def runs(data: bytes, bounds: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First part, number of parts and hash of every run of a text."""
-    hashes = np.array([xxhash.xxh64_intdigest(data[a:b].strip()) for a, b in zip(bounds, bounds[1:])],
-                      np.uint64)
-    edges = np.array(bounds)
-    open_starts = np.arange(len(hashes))
-    found = []
-    for parts in RUN_PARTS:
-        open_starts = open_starts[open_starts + parts <= len(hashes)]
-        enough = edges[open_starts + parts] - edges[open_starts] >= LEAST_RUN_BYTES
-        at, open_starts = open_starts[enough], open_starts[~enough]
-        value = np.zeros(len(at), np.uint64)
-        for k in range(parts if len(at) else 0):
-            value = value * np.uint64(STEP) + hashes[at + k]
-        found.append((at, np.full(len(at), parts), value))
-    at, parts, value = (np.concatenate(columns) for columns in zip(*found))
-    return at, parts, value.view(np.int64)
+    bounds = np.unique(np.array([0, *[m.end() for m in PART_END.finditer(data)], len(data)]))
+    at, value = word_boundaries(data)
+    part = np.searchsorted(bounds, at, "right") - 1
+    # Only bytes of the part itself may decide, whatever stands before it.
+    own = at - bounds[part] >= CONTEXT
+    at, value, part = at[own], value[own], part[own]
+    if len(at) < BOUNDARIES:
+        return bounds
+    first = np.flatnonzero(part[BOUNDARIES - 1:] == part[:len(part) - BOUNDARIES + 1])
+    windows = np.lib.stride_tricks.sliding_window_view(value, BOUNDARIES)[first, ::-1]
+    return np.union1d(bounds, at[first + BOUNDARIES - 1 - windows.argmin(axis=1)])
+
+
+def runs(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First part, number of parts and hash of every run of a text.
+
+    From each part on and up to each part, a run has the fewest parts that make
+    a passage; together they cover any longer passage from end to end.
+    """
+    count = len(bounds) - 1
+    if count < 1:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    edges = bounds.tolist()
+    parts = [data[a:b].strip() for a, b in zip(edges, edges[1:])]
+    hashes = np.array([xxhash.xxh64_intdigest(part) for part in parts], np.uint64)
+    # One byte for the space after a part, whether a space, several or the text's end follow it.
+    sizes = np.cumsum([0, *[len(part) + 1 for part in parts]])
+    ends = np.searchsorted(sizes, sizes[:-1] + LEAST_PASSAGE_BYTES)
+    starts = np.searchsorted(sizes, sizes[1:] - LEAST_PASSAGE_BYTES, "right") - 1
+    onward = np.flatnonzero(ends <= count)
+    back = np.flatnonzero((starts >= 0) & (ends[starts] != np.arange(1, count + 1)))
+    at, end = np.concatenate([onward, starts[back]]), np.concatenate([ends[onward], back + 1])
+    # Sums of hash * STEP ** -position, whose differences times STEP ** first are alike wherever a run stands.
+    powers, inverse = (np.cumprod(np.full(count, base, np.uint64)) for base in (STEP, pow(STEP, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * inverse, dtype=np.uint64)])
+    return at, end - at, ((sums[end] - sums[at]) * powers[at]).view(np.int64)
 
 
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -99,9 +143,8 @@ def without_runs(text: str, repeated: set[tuple[int, int]]) -> str:
     change = np.flatnonzero(covered[1:] != covered[:-1])
     kept, done = [], 0
     for first, end in zip(change[::2], change[1::2]):
-        if bounds[end] - bounds[first] >= LEAST_PASSAGE_BYTES:
-            kept.append(data[done:bounds[first]])
-            done = bounds[end]
+        kept.append(data[done:bounds[first]])
+        done = bounds[end]
     return b"".join([*kept, data[done:]]).decode()
 
 

@@ -38,6 +38,23 @@ def test_a_passage_inside_sentences(spark):
     assert kept[2].startswith(prose(3)) and kept[2].endswith(prose(4))
 
 
+def test_passages_in_long_sentences_and_without_marks(spark):
+    """Copies of 50 words without a mark, of one long sentence, and in a script without spaces."""
+    bare = prose(96, 50).replace(".", "")
+    sentence = prose(95, 50).replace(".", "") + "."
+    # Made-up characters in no meaningful order.
+    script = "".join(chr(0x4E00 + (i * i * 7919 + i * 31) % 9000) for i in range(120))
+    texts = {1: bare, 2: bare, 3: f"{prose(1)} {sentence} {prose(2)}", 4: f"{prose(3)} {sentence} {prose(4)}",
+             5: f"{prose(5)} so {bare[::-1]} then {prose(6)}", 6: f"{prose(7)} yet {bare[::-1]} and {prose(8)}",
+             7: f"一{script}二", 8: f"三四五{script}六七"}
+    kept = _texts(repeated_spans.without_repeated_spans(documents(spark, texts)))
+    assert all(kept[i] == texts[i] for i in (1, 3, 5, 7))
+    assert kept[2] == "" and kept[4] == f"{prose(3)} {prose(4)}"
+    # Only a few words at the edges are left of a copy inside a sentence.
+    assert len(kept[6]) < len(texts[6]) - 160 and kept[6].startswith(prose(7)) and kept[6].endswith(prose(8))
+    assert len(kept[8]) < 65
+
+
 def test_odd_rows_stay_as_they_are(spark):
     texts = dict(enumerate(text for text in ODD_TEXTS if text != ODD_TEXTS[-1]))
     assert _texts(repeated_spans.without_repeated_spans(documents(spark, texts))) == texts
