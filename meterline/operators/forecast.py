@@ -20,22 +20,26 @@ from pyspark.sql import functions as F
 from meterline.functions.aggregates import row_count
 
 
-#: Of the trips of a usual day; the few pickups that wrong clocks date ahead fall short of it.
-LEAST_DAY_SHARE = 0.25
+#: A date with pickups on fewer of the seven dates before it stands alone, as those of wrong clocks do.
+LEAST_DAYS_BEFORE = 3
 
 
-def last_busy_day(trips: DataFrame) -> dt.date | None:
-    """The last date with a fair share of a usual day's pickups.
+def last_whole_day(trips: DataFrame) -> dt.date | None:
+    """The last date that continues the data and whose trips are all there.
 
-    A usual day is the one that the median trip falls on, so stray dates
-    hardly weigh.
+    How many trips a date has doesn't matter, so a lasting fall in demand
+    counts. A date is whole if its pickups go on to an hour in which one of the
+    seven dates before it ended; one that breaks off earlier is still arriving.
+    Without any such date it is the last one.
     """
-    days = trips.groupBy(F.to_date("pickup_datetime").alias("day")).agg(row_count().alias("trips"))
-    days.persist()
-    usual = days.agg(F.percentile("trips", 0.5, F.col("trips"))).first()[0] or 0
-    last = days.where(F.col("trips") >= LEAST_DAY_SHARE * usual).agg(F.max("day")).first()[0]
-    days.unpersist()
-    return last
+    ends = {row["day"]: row["hour"] for row in
+            trips.where("pickup_datetime is not null").groupBy(F.to_date("pickup_datetime").alias("day"))
+            .agg(F.max(F.hour("pickup_datetime")).alias("hour")).collect()}
+    for day in sorted(ends, reverse=True):
+        before = [ends[other] for i in range(1, 8) if (other := day - dt.timedelta(days=i)) in ends]
+        if len(before) >= LEAST_DAYS_BEFORE and ends[day] >= min(before):
+            return day
+    return max(ends, default=None)
 
 
 def zone_demand_forecast(enriched: DataFrame, last_day: dt.date | None, weeks: int = 4) -> DataFrame:

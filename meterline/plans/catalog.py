@@ -321,7 +321,7 @@ def total_amount_model(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     data = _data(spark, root)
-    return forecast.zone_demand_forecast(data.enriched(), forecast.last_busy_day(data.valid()))
+    return forecast.zone_demand_forecast(data.enriched(), forecast.last_whole_day(data.valid()))
 
 
 def _stream_run(spark: SparkSession, purpose: str) -> StreamRun:

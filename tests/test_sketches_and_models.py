@@ -105,8 +105,20 @@ def test_forecast_leaves_out_the_week_that_the_data_breaks_off_in(spark, scratch
     at = [dt.datetime(2024, 2, 19, 9) + dt.timedelta(days=i // 5) for i in range(5 * 38)] + [dt.datetime(2025, 5, 1, 9)]
     data = trip_data(spark, scratch, yellow_rows=[
         yellow(pickup=t, dropoff=t + dt.timedelta(minutes=10), pu=1) for t in at])
-    last = catalog.forecast.last_busy_day(data.valid())
+    last = catalog.forecast.last_whole_day(data.valid())
     assert last == dt.date(2024, 3, 27)
     rows = catalog.forecast.zone_demand_forecast(data.enriched(), last).collect()
     assert {r.forecast_trips for r in rows} == {5.0}
     assert sorted(r.forecast_hour for r in rows) == [dt.datetime(2024, 4, 1 + i, 9) for i in range(7)]
+
+
+def test_forecast_follows_a_lasting_fall_and_leaves_out_a_day_still_arriving(spark):
+    import datetime as dt
+    # Made-up trips: ten at each of three hours a day, from 2024-03-04 on one; the last Sunday has its morning only.
+    first, fall, sunday = dt.date(2024, 1, 1), dt.date(2024, 3, 4), dt.date(2024, 3, 31)
+    days = [first + dt.timedelta(days=i) for i in range((sunday - first).days + 1)]
+    at = [(dt.datetime.combine(day, dt.time(hour)),) for day in days for hour in (8, 15, 22)
+          for _ in range(10 if day < fall else 1) if day < sunday or hour == 8]
+    trips = spark.createDataFrame(at, "pickup_datetime timestamp_ntz")
+    assert catalog.forecast.last_whole_day(trips) == dt.date(2024, 3, 30)
+    assert catalog.forecast.last_whole_day(trips.limit(0)) is None
