@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import slices
-from meterline.llm.tokens import LONGEST_WORD, MOST_WORDS, byte_level_words
+from meterline.llm.tokens import CUT, LONGEST_WORD, MOST_WORDS, byte_level_words
 
 #: Cuts a text into pieces that are encoded apart.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -165,7 +165,7 @@ class Codec:
         self.ranks, self.frequent = ranks, frequent
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pattern = regex.compile(PATTERN)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _word(self, word: str) -> bytes:
         ids = array("I")
@@ -178,10 +178,10 @@ class Codec:
         if len(self.known) > MOST_WORDS:
             self.known.clear()
         known, parts = self.known, []
-        for word in byte_level_words(text) if text else ():
+        for word in byte_level_words(text).split(CUT) if text else ():
             ids = known.get(word)
             if ids is None:
-                ids = self._word(word)
+                ids = self._word(word.decode())
                 if len(word) <= LONGEST_WORD:
                     known[word] = ids
             parts.append(ids)

@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import (byte_bpe, language, licences, packing, personal_data, quality, record_files,
-                           repeated_spans, simhash, top_products)
+from meterline.llm import (alignment, byte_bpe, language, licences, packing, personal_data, quality,
+                           record_files, repeated_spans, simhash, top_products)
 from meterline.sources.scratch import new_folder
 
 
@@ -89,3 +89,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Which sequence of 4096 tokens each document, or piece of a longer one, goes to."""
     pieces = packing.encoded_pieces(_documents(spark, folder), vocabulary("word_bpe_49k.json"))
     return packing.place_pieces(pieces.drop("ids"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two vocabularies' tokens of each document group together, and how common their links are."""
+    return alignment.align_tokens(_documents(spark, folder), vocabulary("byte_bpe_50k.json"),
+                                  vocabulary("piece_bpe_32k.model"))
