@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import (alignment, byte_bpe, language, licences, packing, personal_data, quality,
-                           record_files, repeated_spans, simhash, top_products)
+from meterline.llm import (alignment, byte_bpe, collocations, language, licences, packing, personal_data,
+                           quality, record_files, repeated_spans, simhash, top_products)
 from meterline.sources.scratch import new_folder
 
 
@@ -91,6 +91,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.place_pieces(pieces.drop("ids"))
 
 
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest fixed phrases of two to five words, with the counts behind their scores."""
+    return collocations.collocations(_documents(spark, folder))
+
+
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How two vocabularies' tokens of each document group together, and how common their links are."""
     return alignment.align_tokens(_documents(spark, folder), vocabulary("byte_bpe_50k.json"),
