@@ -7,10 +7,11 @@ rows, and all phrases one word longer, on either side, follow from the words
 beside those rows. Counts are summed over the shards.
 
 A phrase can only reach the least count if all its words and word pairs do.
-So the shards first report their words, then pairs of words that are frequent
-in the whole corpus, then longer phrases made of frequent pairs. What is
-frequent goes back only to the shards that reported it: nothing is broadcast,
-and a task never holds more than its shard.
+So the shards first report their words, then, as numbers, the pairs of words
+that are frequent in the whole corpus, then all phrases made of frequent
+pairs. What is frequent goes back only to the shards that reported it, so a
+task never holds more than its shard. Two pairs that happen to share a number
+are only kept too long; phrases are counted by their words.
 
 Defined cases: a null or empty text has no words; a null language is ``und``;
 repeated rows count each time; phrases don't reach across the marks
@@ -20,8 +21,8 @@ repeated rows count each time; phrases don't reach across the marks
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, reduce
 from itertools import count
 
 import numpy as np
@@ -37,7 +38,7 @@ from meterline.llm.storage import saved
 LEAST_COUNT = 100
 LONGEST_PHRASE = 5
 PHRASES_PER_LANGUAGE = 2000
-WORDS_PER_SHARD = 4_000_000
+WORDS_PER_SHARD = 3_000_000
 #: Words per row of a shard's text.
 WORDS_PER_ROW = 250_000
 
@@ -45,7 +46,21 @@ WORDS_PER_ROW = 250_000
 # spaces and tabs are white space.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 SHARDS = "shard bigint, words binary, number int, lang string, phrase string, times bigint"
-PHRASES = "shard bigint, lang string, phrase string, times bigint"
+PAIRS = "shard bigint, pair bigint, times bigint"
+PHRASES = "lang string, phrase string, times bigint"
+#: A pair's number is its first word's number times this, plus its second word's.
+PAIR_FACTOR = np.int64(0x2545F4914F6CDD1D)
+#: More frequent words or pairs than this aren't broadcast.
+MOST_BROADCAST = 1_000_000
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The places of ``keys`` in rising order, equal ones as they stand."""
+    bits = len(keys).bit_length()
+    if len(keys) and int(keys.max()) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    # Sorting plain numbers is several times as fast.
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
 class PhraseIndex:
@@ -60,26 +75,31 @@ class PhraseIndex:
 
     def __init__(self, words: np.ndarray, depth: int):
         self.words = np.concatenate([[0], words, [0]]).astype(np.int64)
-        self.forward = self._sorted(self.words, depth)
-        self.backward = len(self.words) - 1 - self._sorted(self.words[::-1], depth)
-        # A row's word to extend with, and where the row of the longer phrase lies.
-        self.left = self._transform(self.words[self.forward - 1])
-        self.right = self._transform(self.words[(self.backward + 1) % len(self.words)])
-
-    @staticmethod
-    def _sorted(words: np.ndarray, depth: int) -> np.ndarray:
+        self.depth = depth
+
+    @cached_property
+    def left(self) -> tuple[np.ndarray, np.ndarray]:
+        """Beside each row of the forward index: the word before it, and the row that begins with that word."""
+        return self._transform(self.words)
+
+    @cached_property
+    def right(self) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the backward index, whose rows are extended by the word after them."""
+        return self._transform(self.words[::-1])
+
+    def _transform(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rank, known = words, 1
-        while known < depth:
-            step = min(known, depth - known)
+        while known < self.depth:
+            step = min(known, self.depth - known)
             following = np.concatenate([rank[step:], np.zeros(step, np.int64)])
-            _, rank = np.unique(rank * (following.max() + 1) + following, return_inverse=True)
+            keys = rank * (following.max() + 1) + following
+            order = _order(keys)
+            rank = np.empty(len(keys), np.int64)
+            rank[order] = np.cumsum(np.diff(keys[order], prepend=-1) > 0)
             known += step
-        return np.argsort(rank, kind="stable")
-
-    @staticmethod
-    def _transform(beside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        beside = words[_order(rank) - 1]
         target = np.empty(len(beside), np.int64)
-        target[np.argsort(beside, kind="stable")] = np.arange(len(beside))
+        target[_order(beside)] = np.arange(len(beside))
         return beside, target
 
     def single_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -96,16 +116,15 @@ class PhraseIndex:
         own, other = (backward, forward) if right else (forward, backward)
         phrase = np.repeat(np.arange(len(times)), times)
         start = np.cumsum(times) - times
-        rows = np.arange(len(phrase)) - start[phrase] + own[phrase]
+        rows = np.arange(len(phrase)) + np.repeat(own - start, times)
         key = phrase * (self.words.max() + 1) + beside[rows]
-        order = np.argsort(key, kind="stable")
+        order = _order(key)
         first = np.flatnonzero(np.diff(key[order], prepend=-1))
         times = np.diff(np.append(first, len(key)))
-        word, phrase = beside[rows[order[first]]], phrase[order[first]]
+        row, phrase = rows[order[first]], phrase[order[first]]
         # In its own index the longer phrase begins where its first row leads to; in the other
         # one it takes the part of the shorter phrase's range after all smaller words.
-        own = target[rows[order[first]]]
-        other = other[phrase] + first - start[phrase]
+        word, own, other = beside[row], target[row], other[phrase] + first - start[phrase]
         real = word > 0
         both = (phrases[phrase], word[:, None]) if right else (word[:, None], phrases[phrase])
         forward, backward = (other, own) if right else (own, other)
@@ -152,51 +171,55 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from closed()
 
 
-def _joined(words: pa.Array, phrases: np.ndarray) -> pa.Array:
-    """Rows of word numbers as text."""
-    return pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in phrases.T), " ")
+def _numbered(text: pa.Table, words: pa.Table) -> np.ndarray:
+    """A shard's text as positions in ``words``, counted from 1; all other words are 0."""
+    numbers = np.frombuffer(b"".join(text.sort_by("part")["words"].to_pylist()), np.int32)
+    new = np.zeros(max(numbers.max(initial=0), pc.max(words["number"]).as_py() or 0) + 1, np.int64)
+    new[words["number"].to_numpy()] = np.arange(1, words.num_rows + 1)
+    return new[numbers]
 
 
-def _count_phrases(text: pa.Table, frequent: pa.Table, longest: int) -> pa.Table:
-    """The phrases of a shard and how often each occurs.
+def _runs(words: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The runs of two words or more in which all neighbours are ``linked``, with a 0 after each."""
+    goes_on = np.append(linked, False)
+    kept = np.flatnonzero(goes_on | np.append(False, linked))
+    last = ~goes_on[kept]
+    runs = np.zeros(len(kept) + last.sum(), np.int64)
+    runs[np.arange(len(kept)) + np.cumsum(last) - last] = words[kept]
+    return runs
 
-    ``frequent`` holds the shard's frequent words (rows with a number) and maybe pairs.
-    Without pairs, all pairs of frequent words are counted, else longer phrases of
-    frequent pairs.
+
+def _pairs(text: pa.Table, words: pa.Table) -> pa.Table:
+    """The pairs of frequent words in a shard, as numbers, and how often each occurs."""
+    numbers = _numbered(text, words)
+    index = PhraseIndex(_runs(numbers, (numbers[:-1] > 0) & (numbers[1:] > 0)), 1)
+    found, _, _, times = index.extended(*index.single_words(), right=True)
+    codes = np.append(np.int64(0), words["code"].to_numpy())
+    return pa.table({"shard": np.full(len(times), text["shard"][0].as_py() if text.num_rows else 0, np.int64),
+                     "pair": codes[found[:, 0]] * PAIR_FACTOR + codes[found[:, 1]], "times": times.astype(np.int64)})
+
+
+def _phrases(text: pa.Table, frequent: pa.Table, longest: int) -> pa.Table:
+    """All phrases of frequent pairs in a shard, and how often each occurs.
+
+    ``frequent`` holds the shard's frequent words, and its frequent pairs as rows without a number.
     """
-    result = {name: [] for name in ("lang", "phrase", "times")}
-    single = frequent.filter(pc.is_valid(frequent["number"])).combine_chunks()
-    pairs = frequent.filter(pc.is_null(frequent["number"]))
-    if text.num_rows and single.num_rows:
-        words = np.frombuffer(b"".join(text.sort_by("part")["words"].to_pylist()), np.int32)
-        new = np.zeros(max(words.max(), pc.max(single["number"]).as_py()) + 1, np.int64)
-        new[single["number"].to_numpy()] = np.arange(1, single.num_rows + 1)
-        words = new[words]
-        size = single.num_rows + 1
-        if longest > 2:
-            known = {key: number for number, key in enumerate(zip(single["lang"].to_pylist(), single["phrase"].to_pylist()), 1)}
-            kept = np.array([known[lang, a] * size + known[lang, b] for lang, (a, b) in zip(
-                pairs["lang"].to_pylist(), map(str.split, pairs["phrase"].to_pylist(), [" "] * pairs.num_rows))], np.int64)
-            # Stretches end between two words that aren't a frequent pair.
-            linked = np.isin(words[:-1] * size + words[1:], kept)
-            words = np.insert(words, np.flatnonzero(~linked) + 1, 0)
-        words = words[(words > 0) | (np.append(0, words[:-1]) > 0)]
-        index = PhraseIndex(words, longest - 1)
-        names, langs = (pa.concat_arrays([pa.array([""]), single[name].combine_chunks()
-                                          if isinstance(single[name], pa.ChunkedArray) else single[name]])
-                        for name in ("phrase", "lang"))
-        found = index.single_words()
-        for length in range(2, longest + 1):
-            found = index.extended(*found, right=length % 2 == 0)
-            if length > 2 or longest == 2:
-                result["lang"].append(langs.take(pa.array(found[0][:, 0])))
-                result["phrase"].append(_joined(names, found[0]))
-                result["times"].append(pa.array(found[3], pa.int64()))
-    kinds = (pa.string(), pa.string(), pa.int64())
-    columns = {name: pa.chunked_array(parts, kind) for (name, parts), kind in zip(result.items(), kinds)}
-    shard = text["shard"][0] if text.num_rows else None
-    size = len(columns["times"])
-    return pa.table({"shard": pa.repeat(shard, size) if size else pa.array([], pa.int64()), **columns})
+    words = frequent.filter(pc.is_valid(frequent["number"]))
+    pairs = np.unique(frequent.filter(pc.is_null(frequent["number"]))["code"].to_numpy())
+    numbers = _numbered(text, words)
+    codes = np.append(np.int64(0), words["code"].to_numpy())[numbers]
+    linked = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+    linked = linked[np.isin(codes[linked] * PAIR_FACTOR + codes[linked + 1], pairs)]
+    index = PhraseIndex(_runs(numbers, np.isin(np.arange(len(numbers) - 1), linked)), longest - 1)
+    names, langs = (pa.array(["", *words[name].to_pylist()], pa.string()) for name in ("phrase", "lang"))
+    found, parts = index.single_words(), []
+    for length in range(2, longest + 1):
+        found = index.extended(*found, right=length % 2 == 0)
+        parts.append(pa.table({
+            "lang": langs.take(pa.array(found[0][:, 0])),
+            "phrase": pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in found[0].T), " "),
+            "times": found[3].astype(np.int64)}))
+    return pa.concat_tables(parts)
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST_PHRASE,
@@ -211,29 +234,28 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
     text = shards.where("words is not null").select("shard", F.col("number").alias("part"), "words")
     words = shards.where("words is null").drop("words")
 
-    def common(phrases: DataFrame) -> DataFrame:
-        return phrases.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
 
-    def reported(phrases: DataFrame, frequent: DataFrame) -> DataFrame:
-        """The frequent phrases of each shard that has them."""
-        number = F.col("number") if "number" in phrases.columns else F.lit(None).cast("int").alias("number")
-        return (phrases.select("shard", number, "lang", "phrase").join(frequent.select("lang", "phrase"), ["lang", "phrase"])
-                .select(F.col("shard").alias("of_shard"), "number", "lang", "phrase"))
+    def common(counts: DataFrame, *key: str) -> DataFrame:
+        return counts.groupBy(*key).agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+
+    def small(frame: DataFrame) -> DataFrame:
+        return F.broadcast(frame) if frame.count() <= MOST_BROADCAST else frame
 
-    def phrases(frequent: DataFrame, longest: int) -> DataFrame:
-        return text.groupBy("shard").cogroup(frequent.groupBy("of_shard")).applyInArrow(
-            lambda text, frequent: _count_phrases(text, frequent, longest), PHRASES)
+    def by_shard(frequent: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return text.groupBy("shard").cogroup(frequent.groupBy("of_shard")).applyInArrow(run, schema)
 
     n = words.groupBy("lang").agg(F.sum("times").alias("n"))
-    singles = saved(common(words), "frequent-words")
-    found = [singles]
-    known = saved(reported(words, singles), "words-of-shards")
+    found = [saved(common(words, "lang", "phrase"), "frequent-words")]
     if longest > 1:
-        pairs = saved(phrases(known, 2), "pairs")
-        found.append(saved(common(pairs), "frequent-pairs"))
-        if longest > 2:
-            known = known.unionByName(reported(pairs, found[-1]))
-            found.append(saved(common(phrases(known, longest)), "frequent-phrases"))
+        known = saved(words.join(small(found[0].drop("times")), ["lang", "phrase"])
+                      .select(F.col("shard").alias("of_shard"), "number", "lang", "phrase",
+                              F.xxhash64("lang", "phrase").alias("code")), "words-of-shards")
+        pairs = saved(by_shard(known, _pairs, PAIRS), "pairs")
+        frequent = saved(common(pairs, "pair").select("pair"), "frequent-pairs")
+        of_shards = pairs.join(small(frequent), "pair").select(F.col("shard").alias("of_shard"), F.col("pair").alias("code"))
+        phrases = by_shard(known.unionByName(of_shards, allowMissingColumns=True),
+                           lambda text, frequent: _phrases(text, frequent, longest), PHRASES)
+        found.append(saved(common(phrases, "lang", "phrase"), "frequent-phrases"))
     every = reduce(DataFrame.unionByName, found)
     return every.withColumn("length", F.size(F.split("phrase", " "))), n
 

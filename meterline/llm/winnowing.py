@@ -103,6 +103,5 @@ def likeness(a: str, b: str) -> Column:
 
 
 def written(fingerprint: str) -> Column:
-    """A fingerprint's distinct hashes in order of their first place, as text of 8 hexadecimal digits each."""
-    return F.array_join(F.transform(F.array_distinct(F.col(fingerprint)["hashes"]),
-                                    lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+    """A fingerprint's distinct hashes in order of their first place, as numbers with a space between them."""
+    return F.array_join(F.array_distinct(F.col(fingerprint)["hashes"]).cast("array<string>"), " ")
