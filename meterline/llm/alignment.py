@@ -7,8 +7,9 @@ by divide and conquer: search a shared end from the middle of an interval
 outwards, by bisection in the other side's ends, and go on with both halves;
 an interval without one is a group.
 
-Neither vocabulary merges a character with a space after it, so each such
-place is a cut, and a task aligns every distinct word once.
+Neither vocabulary merges a character with a space after it. So each such
+place is a cut, a task encodes every distinct word once, and it divides all
+intervals of some thousand texts at the same time.
 
 How many documents link a pair of ids is known only after a pass over the
 whole corpus. Tasks therefore write documents in bundles: each document's
@@ -24,15 +25,12 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
-import os
 import re
 from array import array
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +43,10 @@ from meterline.llm.batches import slices
 from meterline.llm.storage import saved
 from meterline.llm.tokens import CUT, LONGEST_WORD, WordEncoder, distinct_words
 
-#: Aligned words that a task keeps, the earliest and so most frequent ones.
-MOST_WORDS = 300_000
+#: Words whose pieces a task keeps, the earliest and so most frequent ones.
+MOST_WORDS = 500_000
+#: In a group with more links than this, equal links are counted together from the start.
+MOST_SINGLE_LINKS = 4096
 #: A bundle is closed once its documents hold this many pairs.
 PAIRS_PER_BUNDLE = 3_000_000
 #: A pair of ids is one number: the first id shifted by so many bits, plus the second.
@@ -70,119 +70,144 @@ def words_with_space(text: str) -> bytes:
     return b" " + text.encode().replace(b" ", CUT + b" ")
 
 
-def shared_cuts(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int, int, int]]:
-    """The groups between shared ends, in order, as ranges of positions in ``a`` and in ``b``.
+def shared_cuts(a: np.ndarray, b: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The positions in ``a`` of all ends that ``b`` has too.
 
-    Both hold the rising ends of tokens that cover the same bytes, so the last ends are equal.
+    Both hold rising ends of tokens over the same bytes. ``starts`` divides ``a``
+    into intervals whose last ends are known to be shared. All open intervals are
+    searched at once, each from its middle outwards.
     """
-    groups, open_intervals = [], [(0, len(a), 0, len(b))]
-    while open_intervals:
-        a0, a1, b0, b1 = open_intervals.pop()
-        if a1 - a0 > 1 and b1 - b0 > 1:
-            middle = (a0 + a1 - 1) // 2
-            for far in range(a1 - a0):
-                at = middle + (far + 1) // 2 * (1 if far % 2 else -1)
-                if a0 <= at < a1 - 1:
-                    other = bisect_left(b, a[at], b0, b1 - 1)
-                    if b[other] == a[at]:
-                        open_intervals += [(at + 1, a1, other + 1, b1), (a0, at + 1, b0, other + 1)]
-                        break
-            else:
-                groups.append((a0, a1, b0, b1))
-        else:
-            groups.append((a0, a1, b0, b1))
-    return groups
-
-
-class Aligner:
-    """Aligns the two vocabularies' tokens of words and keeps what it found for frequent ones."""
+    low, high = starts[:-1], starts[1:]
+    found, far = [high[high > low] - 1], np.zeros(len(low), np.int64)
+    while len(low):
+        at = (low + high) // 2 - 1 + np.where(far % 2, far // 2 + 1, -(far // 2))
+        inside = (at >= low) & (at < high - 1)
+        at = np.where(inside, at, low)
+        cut = inside & (b[np.searchsorted(b, a[np.minimum(at, len(a) - 1)])] == a[np.minimum(at, len(a) - 1)])
+        found.append(at[cut])
+        # Cut intervals go on as two halves, the others search one step further.
+        far = np.concatenate([np.zeros(2 * cut.sum(), np.int64), far[~cut] + 1])
+        low, high = (np.concatenate([low[cut], at[cut] + 1, low[~cut]]),
+                     np.concatenate([at[cut] + 1, high[cut], high[~cut]]))
+        still = (high - low > 1) & (far < 2 * (high - low))
+        low, high, far = low[still], high[still], far[still]
+    return np.sort(np.concatenate(found))
+
+
+class Vocabularies:
+    """Encodes words with both vocabularies and keeps the ids of frequent ones."""
 
     def __init__(self, byte_level_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
 
         self.encoder = WordEncoder(byte_level_file, words_with_space)
-        # A byte-level entry has a character for each byte: visible Latin-1 characters stand for
-        # themselves, the other bytes take the characters from 256 on in turn.
-        own = [b for b in range(256) if chr(b).isprintable() and b != 32]
-        byte_of = {chr(b): b for b in own} | {
-            chr(256 + i): b for i, b in enumerate(sorted(set(range(256)).difference(own)))}
-        vocabulary = self.encoder.tokenizer.get_vocab(with_added_tokens=False)
-        self.a_bytes = {number: bytes(map(byte_of.__getitem__, entry)) for entry, number in vocabulary.items()}
+        entries = self.encoder.tokenizer.get_vocab(with_added_tokens=False)
+        if self.encoder.tokenizer.normalizer or sum(len(entry) == 1 for entry in entries) < 256:
+            raise ValueError(f"{byte_level_file} doesn't keep all bytes of a text")
         self.pieces = SentencePieceProcessor(model_file=piece_file)
         names = map(self.pieces.id_to_piece, range(self.pieces.vocab_size()))
         self.b_bytes = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
         if any(re.search(rb"[^ ] ", piece) for piece in self.b_bytes):
-            raise ValueError(f"{piece_file} has pieces that go on after a space, so words can't be aligned apart")
-        self.known: dict[str, tuple] = {}
-
-    def _align(self, word: str, a: Sequence[int], b: Sequence[int]) -> tuple | None:
-        """Tokens on both sides, groups, links, the groups as text, the distinct pairs and how often each is linked."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
-            return None
-        groups = shared_cuts(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts))))
-        texts, links, pairs = [], 0, Counter()
-        for a0, a1, b0, b1 in groups:
-            texts.append(f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}")
-            links += (a1 - a0) * (b1 - b0)
-            if a1 - a0 == b1 - b0 == 1:
-                pairs[a[a0] << PAIR_BITS | b[b0]] += 1
-                continue
-            b_times = Counter(b[b0:b1])
-            for i, a_times in Counter(a[a0:a1]).items():
-                for j, times in b_times.items():
-                    pairs[i << PAIR_BITS | j] += a_times * times
-        return (len(a), len(b), len(groups), links, ";".join(texts).encode(),
-                array("q", pairs).tobytes(), array("q", pairs.values()).tobytes())
-
-    def align(self, words: list[str]) -> list[tuple | None]:
-        """What ``_align`` gives for each of some distinct words, None if a vocabulary changes the word."""
+            raise ValueError(f"{piece_file} has pieces that go on after a space, so words can't be encoded apart")
+        # A byte-level entry has one character for each byte.
+        self.a_lengths = np.zeros(max(entries.values()) + 1, np.int64)
+        self.a_lengths[list(entries.values())] = list(map(len, entries))
+        self.b_lengths = np.array(list(map(len, self.b_bytes)), np.int64)
+        # Each id as text, followed by what stands between it and the next one.
+        self.written = pa.array([f"{i}{mark}" for size, marks in ((len(self.a_lengths), ",|"), (len(self.b_bytes), ",;"))
+                                 for i in range(size) for mark in marks], pa.string()).cast(pa.binary())
+        self.known: dict[str, bytes | None] = {"": b""}
+
+    def encode(self, words: list[str]) -> tuple[list[bytes], list[bytes | None]]:
+        """The id bytes of distinct words on both sides; on the second None if the ids don't give back the word."""
         if len(self.known) > MOST_WORDS:
             self.known = dict(islice(self.known.items(), MOST_WORDS // 2))
-        known = self.known
-        new = [word for word in words if word and word not in known]
-        found = {"": (0, 0, 0, 0, b"", b"", b"")}
-        for word, a, b in zip(new, self.encoder.encode_words(new),
-                              self.pieces.encode([word[1:] for word in new], num_threads=1)):
-            found[word] = self._align(word, memoryview(a).cast("I").tolist(), b)
-        known.update((word, found[word]) for word in new if len(word) <= LONGEST_WORD)
-        return [found[word] if word in found else known[word] for word in words]
+        known, part = self.known, self.b_bytes.__getitem__
+        new = [word for word in words if word not in known]
+        for word, ids in zip(new, self.pieces.encode([word[1:] for word in new], num_threads=1)):
+            known[word] = array("I", ids).tobytes() if b"".join(map(part, ids)) == word.encode() else None
+        ids = list(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del known[word]
+        return self.encoder.encode_words(words), ids
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_level_file: str, piece_file: str) -> Aligner:
-    """The worker's aligner; later tasks of the worker reuse its words."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores
-    return Aligner(byte_level_file, piece_file)
+def vocabularies(byte_level_file: str, piece_file: str) -> Vocabularies:
+    """The worker's vocabularies; later tasks of the worker reuse their words."""
+    return Vocabularies(byte_level_file, piece_file)
 
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sums of ``values`` between neighbouring ``starts``, which may be equal."""
-    return np.diff(np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])[starts])
+    return np.diff(np.concatenate([np.zeros(1, np.int64), np.cumsum(values)])[starts])
 
 
-def _aligned_texts(texts: list[str | None], tool: Aligner) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each of some neighbouring stretches begins, and where the last ends."""
+    return np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
+
+
+def _ids(words: list[bytes], numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words of some texts in a row, and where each word's begin."""
+    taken = pa.array(words, pa.binary()).take(pa.array(numbers))
+    starts = _starts(pc.binary_length(taken).to_numpy() // 4)
+    return np.frombuffer(taken.buffers()[2] or b"", np.uint32, starts[-1]).astype(np.int64), starts
+
+
+def _links(a: np.ndarray, b: np.ndarray, a_starts: np.ndarray, b_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The groups of links, the linked pairs, and how often each is linked there."""
+    n_a, n_b = np.diff(a_starts), np.diff(b_starts)
+    large = n_a * n_b > MOST_SINGLE_LINKS
+    sizes = np.where(large, 0, n_a * n_b)
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    within = np.arange(len(group)) - np.repeat(_starts(sizes)[:-1], sizes)
+    pairs = a[a_starts[group] + within // n_b[group]] << PAIR_BITS | b[b_starts[group] + within % n_b[group]]
+    parts = [(group, pairs, np.ones(len(group), np.int64))]
+    for i in np.flatnonzero(large):
+        (own, times), (other, other_times) = (np.unique(ids[starts[i]:starts[i + 1]], return_counts=True)
+                                              for ids, starts in ((a, a_starts), (b, b_starts)))
+        pairs = (own[:, None] << PAIR_BITS | other).ravel()
+        parts.append((np.full(len(pairs), i), pairs, np.outer(times, other_times).ravel()))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _aligned_texts(texts: list[str | None], tool: Vocabularies) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
     """For some texts: their four counts, their hashes, and the text, pair and times of each of their distinct pairs."""
     words, numbers, starts = distinct_words([words_with_space(text or "") for text in texts])
-    found = tool.align(words)
-    broken = np.fromiter((f is None for f in found), bool, len(found))
-    found = [f or (0, 0, 0, 0, b"", b"", b"") for f in found]
-    whole = _sums(broken[numbers].astype(np.int64), starts) == 0
-    columns = list(zip(*found))
-    counts = np.stack([_sums(np.array(column, np.int64)[numbers], starts) * whole for column in columns[:4]])
-    groups, pairs, times = (pa.array(column, pa.binary()).take(pa.array(numbers)) for column in columns[4:])
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), groups), b";")
-    hashes = [sha256(text.as_buffer()).hexdigest() if n else "" for text, n in zip(joined, counts[0])]
-    sizes = pc.binary_length(pairs).to_numpy() // 8
-    text_of = np.repeat(np.repeat(np.arange(len(texts)), np.diff(starts)), sizes)
-    pairs, times = (np.frombuffer(b"".join(column.to_pylist()), np.int64) for column in (pairs, times))
-    kept = whole[text_of]
-    keys = text_of[kept] << (2 * PAIR_BITS) | pairs[kept]
+    a_words, b_words = tool.encode(words)
+    # A text with a word that isn't given back has no tokens at all.
+    broken = _sums(np.fromiter((ids is None for ids in b_words), bool, len(words))[numbers], starts) > 0
+    numbers = np.where(np.repeat(broken, np.diff(starts)), len(words), numbers)
+    a, a_starts = _ids([*a_words, b""], numbers)
+    b, b_starts = _ids([*(ids or b"" for ids in b_words), b""], numbers)
+    a_ends, b_ends = np.cumsum(tool.a_lengths[a]), np.cumsum(tool.b_lengths[b])
+    a_cuts = shared_cuts(a_ends, b_ends, a_starts)
+    b_cuts = np.searchsorted(b_ends, a_ends[a_cuts])
+    groups_a, groups_b = np.append(0, a_cuts + 1), np.append(0, b_cuts + 1)
+
+    # A group's ids stand together: first those of the one side, then those of the other.
+    n_a, n_b = np.diff(groups_a), np.diff(groups_b)
+    codes = np.empty(len(a) + len(b), np.int64)
+    last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    last_a[a_cuts], last_b[b_cuts] = 1, 1
+    codes[np.arange(len(a)) + np.repeat(groups_b[:-1], n_a)] = 2 * a + last_a
+    codes[np.arange(len(b)) + np.repeat(groups_a[1:], n_b)] = 2 * (len(tool.a_lengths) + b) + last_b
+    a_texts, b_texts = a_starts[starts], b_starts[starts]
+    written = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(a_texts + b_texts), tool.written.take(pa.array(codes))), b"")
+    hashes = [sha256(memoryview(text.as_buffer())[:-1]).hexdigest() if n else ""
+              for text, n in zip(written, np.diff(a_texts))]
+
+    groups = np.searchsorted(a_cuts, a_texts)
+    counts = np.stack([np.diff(a_texts), np.diff(b_texts), np.diff(groups), _sums(n_a * n_b, groups)])
+    group, pairs, times = _links(a, b, groups_a, groups_b)
+    keys = np.repeat(np.arange(len(texts)), np.diff(groups))[group] << (2 * PAIR_BITS) | pairs
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.diff(keys, prepend=-1))
-    times = _sums(times[kept][order], np.append(first, len(keys)))
+    times = _sums(times[order], np.append(first, len(keys)))
     return counts, hashes, keys[first] >> (2 * PAIR_BITS), keys[first] & ((1 << 2 * PAIR_BITS) - 1), times
 
 
@@ -221,7 +246,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_colu
     its first id; ``count_sum`` adds up the documents of all links' pairs.
     """
     def bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool, number, rows, size = aligner(byte_level_file, piece_file), TaskContext.get().partitionId() << 32, [], 0
+        tool, number, rows, size = vocabularies(byte_level_file, piece_file), TaskContext.get().partitionId() << 32, [], 0
         for part in slices(batches):
             counts, hashes, text_of, pairs, times = _aligned_texts(part["text"], tool)
             rows.append((part["doc_id"], counts, hashes, text_of, pairs, times))
