@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import slices
@@ -260,6 +260,12 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
     return every.withColumn("length", F.size(F.split("phrase", " "))), n
 
 
+def score() -> Column:
+    """``1000 * a * n / (l * r)``, rounded down; the products may pass 64 bits."""
+    return F.expr("(cast(a as decimal(16,0)) * cast(n as decimal(16,0)) * 1000BD)"
+                  " div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
+
+
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST_PHRASE,
                  most: int = PHRASES_PER_LANGUAGE, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """Each language's ``most`` strongest phrases of two words or more.
@@ -285,9 +291,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGE
     cuts = cuts.select("lang", "phrase", "a", "cut.*")
     for part, times in (("first", "l"), ("rest", "r")):
         cuts = cuts.join(counted.select("lang", F.col("phrase").alias(part), F.col("times").alias(times)), ["lang", part])
-    score = F.expr("(cast(a as decimal(16,0)) * cast(n as decimal(16,0)) * cast(1000 as decimal(4,0)))"
-                   " div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
-    weakest = (cuts.join(n, "lang").withColumn("score", score)
+    weakest = (cuts.join(n, "lang").withColumn("score", score())
                .groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("cut"))
                .select("lang", "phrase", "cut.*"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
