@@ -66,3 +66,9 @@ def as_event_time(ts: str | Column) -> Column:
     to wall-clock hours whatever the session time zone is.
     """
     return F.timestamp_seconds(F.unix_timestamp(_col(ts)))
+
+
+def wall_microseconds(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to the wall-clock time."""
+    fraction = F.date_part(F.lit("SECONDS"), _col(ts)) * 1_000_000 % 1_000_000
+    return F.unix_timestamp(_col(ts)) * 1_000_000 + fraction.cast("bigint")

@@ -72,3 +72,28 @@ def zone_demand_forecast(enriched: DataFrame, last_day: dt.date | None, weeks: i
         "pickup_zone", slot.alias("forecast_hour"), "pickup_day_of_week", "pickup_hour",
         (F.col("trips") / F.lit(float(weeks))).alias("forecast_trips"),
         F.lit(weeks).alias("history_weeks"))
+
+
+def backtest(enriched: DataFrame, test_start: str = "2024-12-23", weeks: int = 8) -> DataFrame:
+    """How far hourly forecasts of a held-out week are off, against repeating the week before.
+
+    The forecast of a zone and hour of the week is its mean over the ``weeks`` weeks
+    before ``test_start``; only trips picked up before then are used. Zones are those
+    with a pickup in that time, and each has a forecast for all 168 hours. Hours in
+    which neither side has a trip add to the number of forecasts only.
+    """
+    start = F.lit(test_start).cast("timestamp_ntz")
+    hours = F.floor((F.unix_timestamp("pickup_datetime") - F.unix_timestamp(start)) / 3600)
+    rows = (enriched.where(F.col("pickup_zone").isNotNull()).withColumn("hour", hours)
+            .where(F.col("hour").between(-168 * weeks, 167)))
+    slots = rows.groupBy("pickup_zone", F.pmod("hour", F.lit(168)).alias("slot")).agg(
+        F.count_if(F.col("hour") >= 0).alias("actual"),
+        F.count_if(F.col("hour") < 0).alias("before"),
+        F.count_if(F.col("hour").between(-168, -1)).alias("last_week"))
+    error = lambda forecast: F.sum(F.pow(F.col("actual") - forecast, F.lit(2)))
+    zones = slots.groupBy("pickup_zone").agg(
+        F.sum("before").alias("before"), error(F.col("before") / weeks).alias("error"), error(F.col("last_week")).alias("baseline"))
+    forecasts = 168 * row_count()
+    return zones.where("before > 0").agg(
+        forecasts.cast("bigint").alias("forecasts"), F.sqrt(F.sum("error") / forecasts).alias("rmse"),
+        F.sqrt(F.sum("baseline") / forecasts).alias("baseline_rmse"))

@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import forecast, graph, models, quality, ranking, reports, sketches
+from meterline.operators import audit, concurrency, forecast, graph, models, quality, ranking, reports, rhythm, sketches
 from meterline.plans import jobs
 from meterline.operators.zones import attach, semi_match
 from meterline.schema import ENRICHED_COLUMNS, UNIFIED_COLUMNS
 from meterline.sources.scratch import checkpoint_root, new_folder
+from meterline.sources.feeds import table_path
 from meterline.sources.tables import TripData
 from meterline.streaming.jobs import (StreamRun, read_enriched_output, read_hourly_zone_counts,
                                       start_enrichment, start_hourly_zone_counts,
                                       start_rule_failure_counts, start_zone_high_fare)
 
+from meterline.streaming.live import read_zone_hours, start_zone_hours
+
 
 def _data(spark: SparkSession, root: str) -> TripData:
     return TripData.in_folder(spark, root)
@@ -324,6 +327,38 @@ def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.zone_demand_forecast(data.enriched(), forecast.last_whole_day(data.valid()))
 
 
+def demand_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The error of hourly demand forecasts for a held-out week, and of repeating the week before."""
+    return forecast.backtest(_data(spark, root).enriched())
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """How many cabs of each fleet were busy at once, at most, in every clock hour."""
+    return concurrency.peak_trips_under_way(_data(spark, root).valid())
+
+
+def shareable_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup location, the share of trips that another trip on the same route could have joined."""
+    return concurrency.shareable_trips(_data(spark, root).valid())
+
+
+def overpriced_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that cost over three times the median fare of their route and rate code."""
+    return audit.overpriced_trips(_data(spark, root).valid())
+
+
+def unusual_zone_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a pickup zone was far busier or quieter than usual for the weekday."""
+    return audit.unusual_zone_days(_data(spark, root).enriched())
+
+
+def zone_demand_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Six groups of pickup zones with a similar weekly rhythm of demand."""
+    path = new_folder(spark, "profiles")
+    rhythm.weekly_profiles(_data(spark, root).enriched()).write.parquet(path)
+    return rhythm.demand_groups(spark.read.parquet(path)).drop("profile")
+
+
 def _stream_run(spark: SparkSession, purpose: str) -> StreamRun:
     base = new_folder(spark, purpose)
     return StreamRun(output=f"{base}/output", checkpoint=f"{base}/checkpoint")
@@ -360,3 +395,11 @@ def stream_hourly_zone_counts(spark: SparkSession, root: str) -> DataFrame:
     run = _stream_run(spark, "stream-hourly")
     start_hourly_zone_counts(spark, data.feeds, data.zones(), run, max_files_per_trigger=1).awaitTermination()
     return read_hourly_zone_counts(spark, run.output)
+
+
+def live_zone_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly pickups per zone from the live feed, on time and over two hours late."""
+    run = _stream_run(spark, "live-zone-hours")
+    start_zone_hours(spark, table_path(root, "live_trips"), _data(spark, root).zones(), run,
+                     run.output.replace("/output", "/late-trips"), max_files_per_trigger=1_000).awaitTermination()
+    return read_zone_hours(spark, run.output)

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what each report returns.
 
-The tests run these statements in DuckDB over the same four tables,
+The tests run these statements in DuckDB over the same tables,
 registered as views ``yellow_trips``, ``yellow_trips_legacy``,
-``green_trips`` and ``taxi_zones``, and compare the rows with the Spark
+``green_trips``, ``live_trips`` and ``taxi_zones``, and compare the rows with the Spark
 query. Every statement starts from the same chain of stages, written out
 once in ``STAGES_SQL``: ``sourced`` (the feeds conformed and tagged),
 ``unified``, ``timed`` (with ``duration_sec``), ``valid``, ``featured``,
@@ -508,3 +508,105 @@ SELECT pickup_zone, count(*) AS trips,
        quantile_cont(total_amount, 0.9) AS p90_total_amount
 FROM enriched WHERE total_amount IS NOT NULL GROUP BY pickup_zone
 """)
+
+PEAK_TRIPS_UNDER_WAY_SQL = over_stages("""
+, trips AS (SELECT DISTINCT * FROM valid WHERE duration_sec <= 86400),
+events AS (
+  SELECT taxi_type, pickup_datetime AS moment, 1 AS change FROM trips
+  UNION ALL SELECT taxi_type, dropoff_datetime, -1 FROM trips
+  UNION ALL
+  SELECT DISTINCT taxi_type, unnest(generate_series(date_trunc('hour', pickup_datetime),
+                                                    date_trunc('hour', dropoff_datetime - INTERVAL 1 MICROSECOND),
+                                                    INTERVAL 1 HOUR)), 0
+  FROM trips
+),
+moments AS (SELECT taxi_type, moment, sum(change) AS change FROM events GROUP BY ALL),
+levels AS (SELECT taxi_type, moment, sum(change) OVER (PARTITION BY taxi_type ORDER BY moment) AS under_way FROM moments)
+SELECT taxi_type, date_trunc('hour', moment) AS hour_start, CAST(max(under_way) AS BIGINT) AS peak_trips
+FROM levels GROUP BY ALL HAVING max(under_way) > 0
+""")
+
+SHAREABLE_TRIPS_SQL = over_stages("""
+, trips AS (
+  SELECT PULocationID, DOLocationID, pickup_datetime FROM (SELECT DISTINCT * FROM valid)
+  WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+),
+near AS (
+  SELECT PULocationID, count(*) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY pickup_datetime
+    RANGE BETWEEN INTERVAL 300 SECONDS PRECEDING AND INTERVAL 300 SECONDS FOLLOWING) > 1 AS shareable
+  FROM trips
+)
+SELECT PULocationID, count(*) AS trips, count(*) FILTER (WHERE shareable) AS shareable_trips,
+       CAST(count(*) FILTER (WHERE shareable) AS DOUBLE) / count(*) AS shareable_share
+FROM near GROUP BY ALL
+""")
+
+OVERPRICED_TRIPS_SQL = over_stages("""
+, trips AS (
+  SELECT * FROM valid
+  WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND NOT isnan(fare_amount)
+)
+SELECT taxi_type, VendorID, pickup_datetime, dropoff_datetime, PULocationID, DOLocationID, RatecodeID,
+       trip_distance, fare_amount, typical_fare
+FROM (SELECT *, quantile_cont(fare_amount, 0.5) OVER (PARTITION BY PULocationID, DOLocationID, RatecodeID) AS typical_fare
+      FROM trips)
+WHERE fare_amount > 3 * typical_fare + 0.001
+""")
+
+UNUSUAL_ZONE_DAYS_SQL = over_stages("""
+, counted AS (
+  SELECT pickup_zone, CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips FROM enriched
+  WHERE pickup_zone IS NOT NULL AND pickup_datetime >= DATE '2024-01-01' AND pickup_datetime < DATE '2025-01-01'
+  GROUP BY ALL
+),
+days AS (
+  SELECT pickup_zone, CAST(day AS DATE) AS pickup_date
+  FROM (SELECT DISTINCT pickup_zone FROM counted),
+       generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS calendar(day)
+),
+filled AS (SELECT pickup_zone, pickup_date, coalesce(trips, 0) AS trips FROM days LEFT JOIN counted USING (pickup_zone, pickup_date)),
+expected AS (
+  SELECT d.pickup_zone, d.pickup_date, d.trips, avg(e.trips) AS expected_trips
+  FROM filled d JOIN filled e ON d.pickup_zone = e.pickup_zone
+   AND date_diff('day', e.pickup_date, d.pickup_date) IN (7, 14, 21, 28)
+  WHERE d.pickup_date >= DATE '2024-01-29'
+  GROUP BY ALL
+)
+SELECT *, (trips - expected_trips) / CASE WHEN expected_trips < 1 THEN 1 ELSE sqrt(expected_trips) END AS deviation
+FROM expected
+WHERE abs(deviation) > 4
+""")
+
+DEMAND_FORECAST_BACKTEST_SQL = over_stages("""
+, hours AS (
+  SELECT pickup_zone, date_trunc('hour', pickup_datetime) AS hour, count(*) AS trips FROM enriched
+  WHERE pickup_zone IS NOT NULL GROUP BY ALL
+),
+grid AS (
+  SELECT pickup_zone, slot AS hour
+  FROM (SELECT DISTINCT pickup_zone FROM hours WHERE hour >= DATE '2024-10-28' AND hour < DATE '2024-12-23'),
+       generate_series(TIMESTAMP '2024-12-23', TIMESTAMP '2024-12-29 23:00:00', INTERVAL 1 HOUR) AS week(slot)
+),
+compared AS (
+  SELECT g.pickup_zone, g.hour, coalesce(sum(h.trips) FILTER (WHERE h.hour = g.hour), 0) AS actual,
+         coalesce(sum(h.trips) FILTER (WHERE h.hour < g.hour), 0) / 8.0 AS forecast,
+         coalesce(sum(h.trips) FILTER (WHERE h.hour = g.hour - INTERVAL 7 DAY), 0) AS last_week
+  FROM grid g LEFT JOIN hours h ON h.pickup_zone = g.pickup_zone AND h.hour BETWEEN g.hour - INTERVAL 56 DAY AND g.hour
+   AND date_diff('hour', h.hour, g.hour) % 168 = 0
+  GROUP BY ALL
+)
+SELECT count(*) AS forecasts, sqrt(avg((actual - forecast) ** 2)) AS rmse, sqrt(avg((actual - last_week) ** 2)) AS baseline_rmse
+FROM compared
+""")
+
+LIVE_ZONE_HOURS_SQL = over_stages("""
+, live AS (
+  SELECT date_trunc('hour', pickup_datetime) AS hour_start, received_at, PULocationID FROM live_trips
+  WHERE trip_distance >= 0.1 AND fare_amount >= 2
+    AND date_diff('second', date_trunc('second', pickup_datetime), date_trunc('second', dropoff_datetime)) >= 60
+)
+SELECT Zone AS pickup_zone, hour_start, count(*) FILTER (WHERE received_at <= hour_start + INTERVAL 3 HOUR) AS on_time_trips,
+       count(*) FILTER (WHERE received_at > hour_start + INTERVAL 3 HOUR) AS late_trips
+FROM live LEFT JOIN zones ON PULocationID = location_id
+GROUP BY ALL
+""")

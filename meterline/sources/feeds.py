@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,26 @@ def standard_feeds(root: str) -> list[Feed]:
             for name, fleet, schema in STANDARD_FEEDS]
 
 
+def feeds_by_layout(spark: SparkSession, pattern: str, fleet: str, readers: int = 16) -> list[Feed]:
+    """The Parquet files that ``pattern`` names, sorted into one feed per layout.
+
+    A year of monthly files can change layout in any month. Files whose columns
+    have the same names and types, in whatever order, form a feed. Only their
+    footers are read, ``readers`` at a time.
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(pattern)
+    paths = sorted(row["path"] for row in listed.select("path").collect())
+
+    def layout(path: str) -> tuple[tuple[str, str], ...]:
+        return tuple(sorted((f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema))
+
+    groups: dict[tuple[tuple[str, str], ...], list[str]] = defaultdict(list)
+    with ThreadPoolExecutor(readers) as pool:
+        for path, found in zip(paths, pool.map(layout, paths)):
+            groups[found].append(path)
+    return [Feed(f"{fleet}-{number}", fleet, tuple(own)) for number, own in enumerate(groups.values(), 1)]
+
+
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
     """Read every Parquet file under ``paths`` (globs allowed) as one table."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

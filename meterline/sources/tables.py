@@ -11,7 +11,7 @@ from meterline.operators.clean import DEFAULT_RULES, Rule, keep_valid, with_dura
 from meterline.operators.combine import union_sources
 from meterline.operators.features import add_time_features
 from meterline.operators.zones import ZoneLookup, attach_zones
-from meterline.sources.feeds import Feed, standard_feeds, table_path
+from meterline.sources.feeds import Feed, feeds_by_layout, standard_feeds, table_path
 from meterline.sources.lookup import read_zone_lookup
 
 
@@ -34,6 +34,12 @@ class TripData:
         """The standard tables of a data folder: the three trip feeds and taxi_zones."""
         return cls(spark, standard_feeds(root), lookup_path or table_path(root, "taxi_zones"))
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, patterns: dict[str, str], lookup_path: str) -> "TripData":
+        """Trip files of any layouts, by one path pattern per fleet, and the zone lookup as CSV or Parquet."""
+        feeds = [feed for fleet, pattern in patterns.items() for feed in feeds_by_layout(spark, pattern, fleet)]
+        return cls(spark, feeds, lookup_path)
+
     def unified(self) -> DataFrame:
         """All feeds conformed, tagged with their fleet and unioned (repeats kept)."""
         return union_sources(feed.read_conformed(self.spark) for feed in self.feeds)

@@ -7,11 +7,11 @@ import math
 
 import duckdb
 
-TRIP_TABLES = ("yellow_trips", "yellow_trips_legacy", "green_trips", "taxi_zones")
+TRIP_TABLES = ("yellow_trips", "yellow_trips_legacy", "green_trips", "live_trips", "taxi_zones")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the folder's four tables as views."""
+    """A DuckDB connection with the folder's tables as views."""
     con = duckdb.connect()
     for name in TRIP_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
