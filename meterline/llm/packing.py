@@ -33,7 +33,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from meterline.llm.batches import slices
 from meterline.llm.storage import saved, unused_name
-from meterline.llm.tokens import ID_BYTES, spaced_words, word_encoder
+from meterline.llm.tokens import CHARS_AT_ONCE, ID_BYTES, spaced_words, word_encoder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -150,7 +150,7 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file, spaced_words)
-        for rows in slices(batches):
+        for rows in slices(batches, most_chars=CHARS_AT_ONCE):
             pieces = []
             for doc_id, ids in zip(rows["doc_id"], encoder.encode(rows["text"])):
                 ids += end

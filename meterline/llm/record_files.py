@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import slices
-from meterline.llm.tokens import ID_BYTES, byte_level_words, word_encoder
+from meterline.llm.tokens import CHARS_AT_ONCE, ID_BYTES, byte_level_words, word_encoder
 
 END_ID = 2
 NO_ID = -2 ** 63
@@ -87,7 +87,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, id_column:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file, byte_level_words)
-        for rows in slices(batches):
+        for rows in slices(batches, most_chars=CHARS_AT_ONCE):
             ids = encoder.encode(rows["text"])
             yield pa.RecordBatch.from_pydict(
                 {"record": [framed(d, i + end) for d, i in zip(rows["doc_id"], ids)]})

@@ -11,6 +11,7 @@ encoded again either.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
@@ -31,6 +32,9 @@ MOST_WORDS = 1_000_000
 #: Longer words are rare and not worth keeping.
 LONGEST_WORD = 64
 
+#: Characters of text to encode at a time: the more, the fewer words come up again.
+CHARS_AT_ONCE = 16_000_000
+
 #: Marks the cuts between words; no UTF-8 text has this byte.
 CUT = b"\xff"
 _WORD_START = re.compile(r"(?= \S)")
@@ -60,8 +64,9 @@ def distinct_words(cut_texts: list[bytes]) -> tuple[list[str], np.ndarray, np.nd
     """The distinct words of texts with ``CUT`` marks; each word's number in them; where each text's words begin."""
     words = pc.split_pattern(pa.array(cut_texts, pa.binary()), CUT)
     coded = words.flatten().dictionary_encode()
-    return (coded.dictionary.cast(pa.string()).to_pylist(), coded.indices.to_numpy(),
-            words.offsets.to_numpy())
+    # By way of numpy, Arrow makes the strings several times as fast as with to_pylist.
+    distinct = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    return distinct, coded.indices.to_numpy(), words.offsets.to_numpy()
 
 
 class WordEncoder:
@@ -82,33 +87,48 @@ class WordEncoder:
         self.written = {ord(c): "".join(part for part, _ in split.pre_tokenize_str(
             before.normalize_str(c) if before else c)) for c in map(chr, range(256)) if _LETTERS(c) or c == " "}
 
-    def _encode_new(self, pieces: list[str]) -> None:
-        """Add pieces of words to the word table."""
+    def _encode_new(self, words: list[str]) -> list[str]:
+        """Add words to the word table; returns the pieces of words that were added too."""
         known, merged, written = self.known, self.tokenizer.model.tokenize, self.written
-        others = []
-        for piece in pieces:
-            if _LETTERS(piece):
+
+        def add_letters(pieces: Iterable[str]) -> None:
+            for piece in pieces:
                 known[piece] = array("I", [token.id for token in merged(piece.translate(written))]).tobytes()
-            else:
-                others.append(piece)
+
+        add_letters(filter(_LETTERS, words))
+        mixed = [word for word in words if word not in known]
+        parts = list(map(_EDGE.split, mixed))
+        pieces = list(set(chain.from_iterable(parts)).difference(known))
+        add_letters(filter(_LETTERS, pieces))
+        others = [piece for piece in pieces if piece not in known]
         for at in range(0, len(others), 10_000):
             some = others[at:at + 10_000]
             encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             known.update(zip(some, [array("I", e.ids).tobytes() for e in encodings]))
+        for word, own in zip(mixed, parts):
+            if len(own) > 1:
+                known[word] = b"".join(map(known.__getitem__, own))
+        return pieces
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The id bytes of each of some distinct words."""
         if len(self.known) > MOST_WORDS:
             self.known = dict(islice(self.known.items(), MOST_WORDS // 2))
         known = self.known
-        new = [word for word in words if word not in known]
-        parts = [[word] if _LETTERS(word) else _EDGE.split(word) for word in new]
-        unseen = list(set(chain.from_iterable(parts)).difference(known))
-        self._encode_new(unseen)
-        known.update((word, b"".join(map(known.__getitem__, own)))
-                     for word, own in zip(new, parts) if len(own) > 1)
-        ids = list(map(known.__getitem__, words))
-        for word in chain(new, unseen):
+        ids = list(map(known.get, words))
+        missing = [at for at, found in enumerate(ids) if found is None]
+        new = [words[at] for at in missing]
+        # The long-lived tables hold no cycles, so looking for some in them is a waste.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            pieces = self._encode_new(new)
+        finally:
+            if collecting:
+                gc.enable()
+        for at, word in zip(missing, new):
+            ids[at] = known[word]
+        for word in chain(new, pieces):
             if len(word) > LONGEST_WORD:
                 known.pop(word, None)
         return ids
