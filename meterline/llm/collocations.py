@@ -38,7 +38,7 @@ from meterline.llm.storage import saved
 LEAST_COUNT = 100
 LONGEST_PHRASE = 5
 PHRASES_PER_LANGUAGE = 2000
-WORDS_PER_SHARD = 3_000_000
+WORDS_PER_SHARD = 1_500_000
 #: Words per row of a shard's text.
 WORDS_PER_ROW = 250_000
 
@@ -207,10 +207,11 @@ def _phrases(text: pa.Table, frequent: pa.Table, longest: int) -> pa.Table:
     words = frequent.filter(pc.is_valid(frequent["number"]))
     pairs = np.unique(frequent.filter(pc.is_null(frequent["number"]))["code"].to_numpy())
     numbers = _numbered(text, words)
-    codes = np.append(np.int64(0), words["code"].to_numpy())[numbers]
-    linked = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-    linked = linked[np.isin(codes[linked] * PAIR_FACTOR + codes[linked + 1], pairs)]
-    index = PhraseIndex(_runs(numbers, np.isin(np.arange(len(numbers) - 1), linked)), longest - 1)
+    codes = np.append(np.int64(0), words["code"].to_numpy())
+    linked = (numbers[:-1] > 0) & (numbers[1:] > 0)
+    both = np.flatnonzero(linked)
+    linked[both] = np.isin(codes[numbers[both]] * PAIR_FACTOR + codes[numbers[both + 1]], pairs)
+    index = PhraseIndex(_runs(numbers, linked), longest - 1)
     names, langs = (pa.array(["", *words[name].to_pylist()], pa.string()) for name in ("phrase", "lang"))
     found, parts = index.single_words(), []
     for length in range(2, longest + 1):
