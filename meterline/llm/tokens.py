@@ -28,12 +28,12 @@ ID_BYTES = 4
 
 #: The word table loses its newest half at this many entries, which bounds a worker's
 #: memory; frequent words come early and stay.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 #: Longer words are rare and not worth keeping.
 LONGEST_WORD = 64
 
 #: Characters of text to encode at a time: the more, the fewer words come up again.
-CHARS_AT_ONCE = 16_000_000
+CHARS_AT_ONCE = 8_000_000
 
 #: Marks the cuts between words; no UTF-8 text has this byte.
 CUT = b"\xff"
@@ -137,7 +137,11 @@ class WordEncoder:
         """The id bytes of each text; a null text has none."""
         words, numbers, starts = distinct_words([self.cut(text or "") for text in texts])
         ids = pa.array(self.encode_words(words), pa.binary()).take(pa.array(numbers))
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), ids), b"").to_pylist()
+        encoded = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), ids), b"").to_pylist()
+        # Arrow would keep the freed memory, some 100 MB in every worker.
+        del words, numbers, starts, ids
+        pa.default_memory_pool().release_unused()
+        return encoded
 
 
 @lru_cache(maxsize=2)
