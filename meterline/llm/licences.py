@@ -10,6 +10,9 @@ template's pairs, which rules out most templates before any comparison, and if
 the two sizes are near enough, which ends the stretch. Neither changes the
 result.
 
+Short notices differ in little but the name, so a stretch is only compared with
+a short template if it holds a word pair that no other licence's templates have.
+
 Templates of related licences resemble the same stretch. Of matches that
 overlap, the one that explains most counts: its shared pairs less half of those
 that only one side has.
@@ -32,6 +35,8 @@ from pyspark.sql import functions as F
 from meterline.llm.batches import slices
 
 LEAST_DICE = 0.8
+#: The most word pairs of a template that counts as short.
+SHORT = 6
 RESERVED = "LicenseRef-Proprietary"
 
 _GNU_NOTICE = ("This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
@@ -62,8 +67,50 @@ def _gnu_notices() -> Iterator[tuple[str, str]]:
         yield f"{prefix}-only", f"Licensed under the GNU {name}, version {version}."
 
 
+#: The names by which short notices call a licence, by SPDX identifier.
+SHORT_NAMES: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("MIT", ("MIT", "MIT License")),
+    ("Apache-2.0", ("Apache 2.0", "Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License")),
+    ("ISC", ("ISC License",)),
+    ("BSD-2-Clause", ("BSD 2-Clause License", "2-Clause BSD License")),
+    ("BSD-3-Clause", ("BSD 3-Clause License", "3-Clause BSD License")),
+    ("GPL-2.0-only", ("GPL v2", "GPLv2", "GNU GPL v2")),
+    ("GPL-3.0-only", ("GPL v3", "GPLv3", "GNU GPL v3")),
+    ("LGPL-2.1-only", ("LGPL v2.1", "LGPLv2.1")),
+    ("LGPL-3.0-only", ("LGPL v3", "LGPLv3")),
+    ("AGPL-3.0-only", ("AGPL v3", "AGPLv3")),
+    ("MPL-2.0", ("MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0")),
+    ("BSL-1.0", ("Boost Software License", "Boost Software License, Version 1.0")),
+    ("EPL-2.0", ("EPL 2.0", "Eclipse Public License 2.0", "Eclipse Public License, Version 2.0")),
+    ("EUPL-1.2", ("EUPL", "EUPL 1.2", "European Union Public Licence 1.2")),
+    ("Zlib", ("zlib License",)),
+    ("Unlicense", ("Unlicense",)),
+    ("CC0-1.0", ("CC0 1.0",)),
+)
+#: Identifiers that occur in SPDX tags besides those of the notices below.
+TAGGED_ONLY = ("0BSD", "Artistic-2.0", "CDDL-1.0", "EPL-1.0", "OFL-1.1", "WTFPL")
+
+
+def _short_notices() -> Iterator[tuple[str, str]]:
+    """One sentence for each usual verb and name."""
+    for identifier, names in SHORT_NAMES:
+        for name in names:
+            for verb in ("Licensed", "Released", "Available", "Distributed"):
+                yield identifier, f"{verb} under the {name}."
+                yield identifier, f"{verb} under {name}."
+
+
+def with_tags(notices: Iterable[tuple[str, str]]) -> tuple[tuple[str, str], ...]:
+    """``notices`` and the SPDX tag of each of their identifiers."""
+    notices = tuple(notices)
+    named = dict.fromkeys([name for name, _ in notices if name != RESERVED] + list(TAGGED_ONLY))
+    # Older tags leave out "only".
+    return notices + tuple((name, f"SPDX-License-Identifier: {tag}")
+                           for name in named for tag in dict.fromkeys((name, name.removesuffix("-only"))))
+
+
 #: Notices and short licence texts by SPDX identifier.
-TEMPLATES: tuple[tuple[str, str], ...] = (
+TEMPLATES: tuple[tuple[str, str], ...] = with_tags((
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License. You may obtain a copy of the License at "
@@ -109,8 +156,14 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, "
+                "display, distribute, execute, and transmit the Software"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    *_short_notices(),
     (RESERVED, "All rights reserved."),
-)
+))
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -133,6 +186,13 @@ class LicenceScanner:
 
     def __init__(self, templates: Iterable[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE):
         self.templates = [(name, word_pairs(text)) for name, text in templates]
+        users: dict[Pair, set[str]] = {}
+        for name, pairs in self.templates:
+            for pair in pairs:
+                users.setdefault(pair, set()).add(name)
+        #: For each short template the pairs that tell its licence from all others.
+        self.telling = [{pair for pair in pairs if len(users[pair]) == 1} if len(pairs) <= SHORT else set()
+                        for _, pairs in self.templates]
         self.least = least
         self.ratio = least / (2 - least) - 1e-9  # the margin covers rounding
         self.known = frozenset().union(*[pairs for _, pairs in self.templates])
@@ -140,7 +200,9 @@ class LicenceScanner:
     def compare(self, pairs: set[Pair]) -> tuple[str, float] | None:
         """The likest template that reaches the threshold."""
         found = None
-        for name, template in self.templates:
+        for (name, template), telling in zip(self.templates, self.telling):
+            if telling and telling.isdisjoint(pairs):
+                continue
             # Even if the smaller set lies wholly in the larger, Dice is 2 * small / (small + large).
             if min(len(pairs), len(template)) < self.ratio * max(len(pairs), len(template)):
                 continue
@@ -149,7 +211,7 @@ class LicenceScanner:
                 found = name, dice
         return found
 
-    def stretches(self, pairs: list[Pair], template: set[Pair]) -> Iterator[tuple[float, int, int]]:
+    def stretches(self, pairs: list[Pair], template: set[Pair], telling: set[Pair]) -> Iterator[tuple[float, int, int]]:
         """How much it explains, start and end of the likest stretch from each pair of ``template`` in a text."""
         most = len(template) / self.ratio
         for start, first in enumerate(pairs):
@@ -169,7 +231,7 @@ class LicenceScanner:
                     shared += 1
                     size = len(seen) + len(template)
                     dice = 2 * shared / size
-                    if dice >= self.least and (best is None or dice > best[0]):
+                    if dice >= self.least and (best is None or dice > best[0]) and not (telling and telling.isdisjoint(seen)):
                         best = dice, 2 * shared - size / 2, at + 1
             if best:
                 yield best[1], start, best[2]
@@ -178,12 +240,13 @@ class LicenceScanner:
         """The identifiers found anywhere in the text, with their best likeness."""
         words = _WORD.findall((text or "").lower())
         present = self.known.intersection(zip(words, words[1:]))
-        likely = [template for _, template in self.templates
-                  if len(present & template) >= max(1, self.ratio * len(template))]
+        likely = [(template, telling) for (_, template), telling in zip(self.templates, self.telling)
+                  if len(present & template) >= max(1, self.ratio * len(template))
+                  and not (telling and telling.isdisjoint(present))]
         if not likely:
             return {}
         pairs = list(zip(words, words[1:]))
-        matches = sorted((match for template in likely for match in self.stretches(pairs, template)),
+        matches = sorted((match for own in likely for match in self.stretches(pairs, *own)),
                          key=lambda match: -match[0])
         found: dict[str, float] = {}
         taken = bytearray(len(pairs))

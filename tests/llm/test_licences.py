@@ -58,6 +58,23 @@ def test_related_licences_keep_their_own_names():
     assert {name: list(scanner.scan(text)) for name, text in texts.items()} == {name: [name] for name in texts}
 
 
+def test_tags_and_short_notices():
+    scanner = licences.LicenceScanner()
+    texts = {
+        "// SPDX-License-Identifier: MIT\nint main() {}": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "/* SPDX-License-Identifier: BSD-3-Clause */": "BSD-3-Clause", "SPDX-License-Identifier: EPL-1.0": "EPL-1.0",
+        "The code is licensed under MIT.": "MIT", "It is available under the Apache License 2.0 and free.": "Apache-2.0",
+        "The tool was released under the GPL v3 last year.": "GPL-3.0-only", "Released under the GPL v2.": "GPL-2.0-only", "SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1-only",
+        "Distributed under the Boost Software License, Version 1.0. (See the file LICENSE_1_0.txt)": "BSL-1.0",
+        "This work is made available under the Eclipse Public License 2.0.": "EPL-2.0",
+        "Licensed under the EUPL, with thanks.": "EUPL-1.2"}
+    assert {text: licences.main_licence(scanner.scan(text)) for text in texts} == texts
+    for text in ("SPDX-License-Identifier: Acme-1.0", "He was released under the new rules, under license.",
+                 "The MIT published the study.", "Licensed under the law of 1984.", "She is available under the number below.",
+                 "Released under the GPL."):
+        assert scanner.scan(text) == {}, text
+
+
 def test_size_bounds_change_nothing():
     scanner = licences.LicenceScanner()
     for i, (_, text) in enumerate(licences.TEMPLATES):
@@ -65,7 +82,8 @@ def test_size_bounds_change_nothing():
         for cut in range(2, len(words) + 1):
             pairs = licences.word_pairs(" ".join(words[:cut]))
             dice = [(2 * len(pairs & own) / max(1, len(pairs) + len(own)), name) for name, own in scanner.templates]
-            best = max(score for score, _ in dice)
+            dice = [found for found, telling in zip(dice, scanner.telling) if not telling or telling & pairs]
+            best = max((score for score, _ in dice), default=0)
             match = scanner.compare(pairs)
             assert (match is None) == (best < scanner.least)
             assert match is None or match == next((name, score) for score, name in dice if score == best)
