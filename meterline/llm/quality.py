@@ -4,7 +4,7 @@ Fixed cut-offs suit one language or site and misjudge the next. Here every
 document gets a few ratios (symbols, repeated lines, capitals ...), a KLL
 quantile sketch per language and source learns how each ratio is usually
 spread there, and a document is rejected when a ratio lies far outside that
-spread. Sketches merge, so small groups borrow that of their language without
+spread. Sketches merge, so small groups lean on that of their language without
 another pass over the texts.
 
 Everything is a built-in Spark expression. Each document is measured within
@@ -39,8 +39,9 @@ RATIOS = {"symbol_ratio": 0.015, "mark_ratio": 0.015, "capital_ratio": 0.05, "du
 class Limits:
     """How far from its group's usual spread a ratio may lie.
 
-    A ratio is rejected above ``q75 + fences * max(q75 - q25, least spread)``.
-    Groups of fewer than ``least_documents`` use the sketch of their language.
+    A ratio is rejected above ``q75 + fences * max(q75 - q25, least spread)``. A group of
+    fewer than ``least_documents`` has only part of them, and that part is the weight of its
+    own limit; its language's limit has the rest.
     """
 
     fences: float = 4.0
@@ -102,16 +103,19 @@ def measured(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast(long).alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast(long).alias("n_repeat_words"),
         F.size("_lines").alias("_n_lines"),
+        F.regexp_count("_text", F.lit(r"(?<!\S)\|(?!\S)")).alias("_bars"),
         F.regexp_count("_text", F.lit(r"[!?]")).alias("_marks"),
         F.regexp_count("_text", F.lit(r"\p{Lu}")).alias("_capitals"))
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+    # A bar that stands alone divides the columns of a table.
+    frame = frame.withColumn("_symbols", F.col("n_symbols") - F.col("_bars"))
     return frame.withColumns({
-        "symbol_ratio": share("n_symbols", "word_chars"),
+        "symbol_ratio": share("_symbols", "word_chars"),
         "mark_ratio": share("_marks", "word_chars"),
         "capital_ratio": share("_capitals", "word_chars"),
         "dup_line_ratio": share("n_dup_lines", "_n_lines"),
         "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
-    }).drop("_n_lines", "_marks", "_capitals")
+    }).drop("_n_lines", "_symbols", "_bars", "_marks", "_capitals")
 
 
 def thresholds(measures: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -126,10 +130,12 @@ def thresholds(measures: DataFrame, limits: Limits = Limits()) -> DataFrame:
     groups = groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
 
     def highest(ratio: str) -> Column:
-        sketch = (F.when(F.col("n") >= limits.least_documents, F.col(ratio))
-                  .otherwise(F.col(f"_{ratio}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + limits.fences * F.greatest(high - low, F.lit(RATIOS[ratio]))
+        def limit(sketch: str) -> Column:
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            return high + limits.fences * F.greatest(high - low, F.lit(RATIOS[ratio]))
+
+        own = F.least(F.col("n") / F.lit(float(limits.least_documents)), F.lit(1.0))
+        return own * limit(ratio) + (1 - own) * limit(f"_{ratio}")
 
     return groups.select("lang", "source", *[highest(r).alias(f"max_{r}") for r in RATIOS])
 

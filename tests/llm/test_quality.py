@@ -58,6 +58,21 @@ def test_thresholds_follow_the_source(two_sites):
     assert rejected == {2001, 3000, 3002}
 
 
+def test_tables_are_kept_and_limits_follow_group_size(spark):
+    table = " | ".join(prose(5000).split())
+    rows = [(i, prose(i), "en", "news") for i in range(60)] + [(100, table, "en", "news")]
+    rows += [(200 + i, prose(i) + _marks("#|", 5 * (i % 12)), "en", "code") for i in range(100)]
+    measures = quality.measured(documents(spark, rows))
+    assert [row["doc_id"] for row in quality.judged(documents(spark, rows)).where("not kept").collect() if row["doc_id"] <= 100] == []
+
+    def limit(least):
+        found = quality.thresholds(measures, quality.Limits(least_documents=least)).where("source = 'code'")
+        return found.first()["max_symbol_ratio"]
+
+    own, half, language = limit(1), limit(200), limit(10 ** 9)
+    assert own != language and abs(half - (own + language) / 2) < 1e-6
+
+
 def test_rejected_documents_go_with_all_their_rows(two_sites):
     docs = two_sites.withColumns({"n_words": F.lit("clash"), "kept": F.lit(False)})
     left = quality.without_rejected(docs)
