@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,13 +30,14 @@ from pyspark.sql import functions as F
 
 from meterline.llm.batches import slices
 from meterline.llm.char_tagger import OTHER, CharTagger, char_codes
-from meterline.llm.storage import saved
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
 STRIDE = WINDOW // 2
-#: Windows that the tagger is trained on, on average.
+#: The most windows that the tagger is trained on.
 TRAINING_WINDOWS = 6000
+#: What may stand between the digits of card and phone numbers.
+MARKS = " .-\n/"
 #: The fewest digits of a number that only the tagger finds.
 LEAST_DIGITS = {"email": 0, "ip": 4, "card": 14, "phone": 9}
 
@@ -45,6 +47,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CLUE = re.compile(r"[0-9@]")
 _NO_DIGITS = re.compile(r"[^0-9]+")
+_FOUR_DIGITS = re.compile(r"[0-9]{4}")
 
 Span = tuple[int, int, int]  # number of the kind, start, end
 
@@ -103,11 +106,20 @@ def _cut(values: np.ndarray, numbers: np.ndarray, blank: int) -> np.ndarray:
 
 
 def training_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and tags (0, or 1 + kind) of the windows near clues. Every other phone
-    number loses its plus, so the tagger learns to do without."""
+    """Codes and tags (0, or 1 + kind) of the windows near clues.
+
+    The patterns miss card and phone numbers written in other ways, so the tagger also
+    has to learn from such ones: half of the phone numbers lose their plus, and half of the
+    card and phone numbers have the marks between their digits replaced. A checksum of the
+    number decides, so equal ones are changed alike.
+    """
     codes, tags = char_codes(text).copy(), np.zeros(len(text), np.uint8)
-    for number, (kind, start, end) in enumerate(pattern_spans(text)):
-        if kind == 3 and number % 2:
+    for kind, start, end in pattern_spans(text):
+        draw = crc32(text[start:end].encode())
+        if kind >= 2 and draw & 1:
+            between = codes[start + 1:end]
+            between[(between == ord(" ")) | (between == ord("-"))] = ord(MARKS[(draw >> 2) % len(MARKS)])
+        if kind == 3 and draw & 2:
             codes[start] = ord(" ")
             start += 1
         tags[start:end] = kind + 1
@@ -116,8 +128,8 @@ def training_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_tagger(docs: DataFrame, text_column: str = "text", windows: int = TRAINING_WINDOWS) -> CharTagger | None:
-    """A tagger fitted to the pattern spans in a sample of about ``windows`` windows;
-    None if the sample has no such span."""
+    """A tagger fitted to the pattern spans in a sample of at most ``windows`` different
+    windows, from about as many documents; None if the sample has no such span."""
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
@@ -127,10 +139,11 @@ def train_tagger(docs: DataFrame, text_column: str = "text", windows: int = TRAI
                 "tags": pa.array([row.tobytes() for _, tags in found for row in tags], pa.binary())})
 
     texts = docs.select(F.col(text_column).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
-    labelled = saved(texts.mapInArrow(label, "codes binary, tags binary"), "labelled-windows")
-    share = min(1.0, windows / max(1, labelled.count()))
-    rows = (labelled.where(F.pmod(F.xxhash64("codes"), F.lit(1_000_000)) < share * 1_000_000)
-            .orderBy("codes", "tags").collect())
+    share = min(1.0, windows / max(1, texts.count()))
+    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) < share * 1_000_000_000)
+    # Equal windows count once, so neither copies of a text nor a common line fill the sample.
+    rows = (drawn.mapInArrow(label, "codes binary, tags binary").distinct()
+            .orderBy(F.xxhash64("codes"), "codes", "tags").limit(windows).collect())
     codes = np.array([np.frombuffer(row["codes"], np.uint8) for row in rows])
     tags = np.array([np.frombuffer(row["tags"], np.uint8) for row in rows])
     if not tags.any():
@@ -174,6 +187,10 @@ def all_spans(texts: list[str], tagger: CharTagger | None) -> list[tuple[list[Sp
             part = text[start:end]
             digits = len(_NO_DIGITS.sub("", part))
             plausible = digits >= LEAST_DIGITS[KINDS[kind]] and (kind != 0 or "@" in part)
+            # An address has no part of four digits, and no span begins or ends within a number.
+            plausible = plausible and not (kind == 1 and _FOUR_DIGITS.search(part)
+                                           or text[start - 1:start].isdigit() and part[:1].isdigit()
+                                           or part[-1:].isdigit() and text[end:end + 1].isdigit())
             if part and plausible and all(end <= a or b <= start for _, a, b in certain):
                 added.append((kind, start, end))
         result.append((certain, sorted(certain + added)))

@@ -80,6 +80,25 @@ def test_the_tagger_adds_phone_numbers_without_a_plus(spark):
     assert personal_data.find_personal_data(clean, tagger).where("spans <> ''").count() == 0
 
 
+def test_added_spans_are_whole_numbers(monkeypatch):
+    text = "Dial 5550109999123, or 4111.1111.1111.1111"
+    finds = {(3, 5, 15): [], (3, 7, 18): [], (3, 5, 18): [(3, 5, 18)], (3, 4, 19): [(3, 5, 18)], (1, 23, 42): [], (2, 23, 42): [(2, 23, 42)]}
+    for find, added in finds.items():
+        monkeypatch.setattr(personal_data, "tagged_spans", lambda texts, tagger: [[find]])
+        assert personal_data.all_spans([text], CharTagger(5)) == [([], added)], find
+
+
+def test_the_sample_is_bounded_and_counts_copies_once(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(CharTagger, "train", lambda self, codes, tags: taught.append(codes))
+    copies = {i: "Write to a.b@c.example or call +1 555 010 9999." for i in range(500)}
+    others = {1000 + i: f"{prose(i, 9)} m{i}@mail.example {prose(i, 9)}" for i in range(50)}
+    personal_data.train_tagger(documents(spark, copies))
+    assert len(taught.pop()) <= 3
+    personal_data.train_tagger(documents(spark, copies | others), windows=400)
+    assert 3 < len({row.tobytes() for row in taught[0]}) == len(taught[0]) <= 400
+
+
 def test_masks_only_personal_data(spark):
     texts = dict(enumerate(ODD_TEXTS)) | {50: "é a.b@c.example, 10.0.0.1 and +1 (555) 010-9999.", 51: "x" * 50_000 + "@"}
     docs = documents(spark, texts).withColumn("spans", F.lit("clash"))
