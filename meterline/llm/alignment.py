@@ -44,11 +44,13 @@ from meterline.llm.storage import saved
 from meterline.llm.tokens import CUT, LONGEST_WORD, WordEncoder, distinct_words
 
 #: Words whose pieces a task keeps, the earliest and so most frequent ones.
-MOST_WORDS = 500_000
+MOST_WORDS = 250_000
 #: In a group with more links than this, equal links are counted together from the start.
 MOST_SINGLE_LINKS = 4096
 #: A bundle is closed once its documents hold this many pairs.
-PAIRS_PER_BUNDLE = 3_000_000
+PAIRS_PER_BUNDLE = 2_000_000
+#: Characters of text to align at a time.
+CHARS_AT_ONCE = 2_000_000
 #: A pair of ids is one number: the first id shifted by so many bits, plus the second.
 PAIR_BITS = 20
 
@@ -247,8 +249,9 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_colu
     """
     def bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool, number, rows, size = vocabularies(byte_level_file, piece_file), TaskContext.get().partitionId() << 32, [], 0
-        for part in slices(batches):
+        for part in slices(batches, most_chars=CHARS_AT_ONCE):
             counts, hashes, text_of, pairs, times = _aligned_texts(part["text"], tool)
+            pa.default_memory_pool().release_unused()  # otherwise Arrow keeps it
             rows.append((part["doc_id"], counts, hashes, text_of, pairs, times))
             size += len(pairs)
             if size > PAIRS_PER_BUNDLE:
