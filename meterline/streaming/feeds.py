@@ -4,6 +4,11 @@ A file stream cannot infer a schema, so each feed is read with its
 declared file layout and conformed exactly as in batch. New files in a
 feed's folder become new micro-batches; the stream's checkpoint records
 which files were taken, so a restart neither skips nor repeats one.
+
+Every micro-batch has a fixed cost (its plan, its logs, a state file per
+shuffle partition), so a batch takes up to ``BATCH_BYTES`` of each feed
+unless the caller sets a number of files. The number of batches then follows
+the amount of data and not the number of files it came in.
 """
 
 from __future__ import annotations
@@ -16,6 +21,10 @@ from meterline.operators.combine import conform_feed, union_sources
 from meterline.sources.feeds import Feed
 
 
+# What one micro-batch takes of each feed, at most: many small files or a few large ones.
+BATCH_BYTES = 1 << 30
+
+
 def stream_glob(path: str) -> str:
     """``path`` as a one-name glob, which a file stream accepts for a file or a folder."""
     head, _, name = path.rstrip("/").rpartition("/")
@@ -29,6 +38,8 @@ def read_feed_stream(spark: SparkSession, feed: Feed, max_files_per_trigger: int
     reader = spark.readStream.schema(feed.file_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     frames = [reader.parquet(stream_glob(p)) for p in feed.paths]
     return conform_feed(union_sources(frames), feed.fleet)
 

@@ -94,6 +94,31 @@ def test_live_reports_survive_a_restart(spark, small, scratch):
     assert_same_rows(got.collect(), catalog.rule_failure_counts(spark, small).collect(), got.columns)
 
 
+def in_pieces(source: str, folder: str, parts: int = 3) -> str:
+    """A data folder with the tables of ``source``, each trip table in ``parts`` files."""
+    split_feeds(source, folder, parts)
+    for name, _, _ in STANDARD_FEEDS:
+        os.rename(f"{folder}/pieces/{name}", f"{folder}/pieces/{name}.parquet")
+    shutil.copyfile(f"{source}/taxi_zones.parquet", f"{folder}/pieces/taxi_zones.parquet")
+    return f"{folder}/pieces"
+
+
+def batches_of(monkeypatch, query, spark, root) -> tuple[list, int]:
+    """The rows of a streaming query of the catalog, and how many micro-batches it took."""
+    runs = []
+    make = catalog._stream_run
+    monkeypatch.setattr(catalog, "_stream_run", lambda *args: runs.append(make(*args)) or runs[-1])
+    rows = query(spark, root).collect()
+    return rows, len(glob.glob(f"{runs[0].checkpoint}/commits/[0-9]*"))
+
+
+def test_small_files_share_a_batch_of_the_high_fare_report(spark, small, scratch, monkeypatch):
+    rows, batches = batches_of(monkeypatch, catalog.stream_zone_high_fare, spark, in_pieces(small, scratch))
+    want = catalog.zone_high_fare(spark, small)
+    assert_same_rows(rows, want.collect(), want.columns)
+    assert batches < 3
+
+
 def test_hourly_windows_count_every_trip_however_the_files_are_cut(spark, small, scratch):
     pieces = split_feeds(small, scratch)
     ahead = pq.read_table(pieces["yellow_trips"][0]).slice(0, 400).to_pandas()
