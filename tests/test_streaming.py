@@ -126,6 +126,13 @@ def test_small_files_share_a_batch_of_the_rule_failure_counts(spark, small, scra
     assert batches < 3
 
 
+def test_small_files_share_a_batch_of_the_enriched_trips(spark, small, scratch, monkeypatch):
+    rows, batches = batches_of(monkeypatch, catalog.stream_enriched_trips, spark, in_pieces(small, scratch))
+    want = catalog.enriched_trips(spark, small)
+    assert_same_rows(rows, want.collect(), want.columns)
+    assert batches < 3
+
+
 def test_hourly_windows_count_every_trip_however_the_files_are_cut(spark, small, scratch):
     pieces = split_feeds(small, scratch)
     ahead = pq.read_table(pieces["yellow_trips"][0]).slice(0, 400).to_pandas()
