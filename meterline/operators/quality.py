@@ -23,14 +23,27 @@ def rule_failure_counts(trips_with_duration: DataFrame, rules: tuple[Rule, ...]
             .agg(row_count().alias("trips"), *fails, F.count_if(~any_failure(rules)).alias("kept")))
 
 
+def _by_digest(records: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``records`` with a ``__digest`` of ``columns``, and the digests that two or more of them have.
+
+    Equal records have equal digests, so a digest found once belongs to a record
+    without a copy. Counting digests takes a fraction of the memory that counting
+    whole records takes, when nearly all of them differ.
+    """
+    keyed = records.withColumn("__digest", F.xxhash64(*columns))
+    shared = keyed.groupBy("__digest").agg(row_count().alias("__rows")).where("__rows > 1").select("__digest")
+    return keyed, shared
+
+
 def repeated_records(unified: DataFrame, columns: Sequence[str] = UNIFIED_COLUMNS) -> DataFrame:
     """Each record delivered two or more times, with its number of copies.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN. The
-    partial aggregate collapses a record repeated many times within each
-    task before the shuffle.
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN. Only records
+    that share their digest with another are grouped as a whole. The partial
+    aggregates collapse a record repeated many times within each task.
     """
-    return (unified.groupBy(*columns).agg(row_count().alias("copies"))
+    keyed, shared = _by_digest(unified, columns)
+    return (keyed.join(shared, "__digest", "left_semi").groupBy(*columns).agg(row_count().alias("copies"))
             .where(F.col("copies") >= F.lit(2)))
 
 
