@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.functions.aggregates import row_count
 from meterline.functions.ids import is_decimal_id
@@ -48,8 +49,13 @@ def repeated_records(unified: DataFrame, columns: Sequence[str] = UNIFIED_COLUMN
 
 
 def distinct_records(unified: DataFrame) -> DataFrame:
-    """One row per distinct record."""
-    return unified.distinct()
+    """One row per distinct record; only those that share their digest with another are compared as a whole."""
+    keyed, shared = _by_digest(unified, unified.columns)
+    single = keyed.join(shared, "__digest", "left_anti").drop("__digest")
+    # Grouping turns -0.0 into 0.0, and so does adding zero.
+    single = single.withColumns({f.name: (F.col(f.name) + F.lit(0.0)).cast(f.dataType) for f in unified.schema
+                                 if isinstance(f.dataType, (T.FloatType, T.DoubleType))})
+    return single.unionByName(keyed.join(shared, "__digest", "left_semi").drop("__digest").distinct())
 
 
 def null_field_counts(unified: DataFrame, columns: Sequence[str] = UNIFIED_COLUMNS,
