@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.operators.combine import conform_feed, union_sources
 from meterline.sources.feeds import Feed
@@ -31,8 +32,9 @@ def stream_glob(path: str) -> str:
     return f"{head}/{{{name}}}" if name and "{" not in name else path
 
 
-def read_feed_stream(spark: SparkSession, feed: Feed, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One feed as a conformed stream of trips."""
+def read_feed_stream(spark: SparkSession, feed: Feed, max_files_per_trigger: int | None = None,
+                     with_file: bool = False) -> DataFrame:
+    """One feed as a conformed stream of trips, on request with the ``file`` each came in: feed, time and path."""
     if feed.file_schema is None:
         raise ValueError(f"feed {feed.name} needs a declared file schema to be streamed")
     reader = spark.readStream.schema(feed.file_schema)
@@ -41,10 +43,14 @@ def read_feed_stream(spark: SparkSession, feed: Feed, max_files_per_trigger: int
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     frames = [reader.parquet(stream_glob(p)) for p in feed.paths]
-    return conform_feed(union_sources(frames), feed.fleet)
+    if not with_file:
+        return conform_feed(union_sources(frames), feed.fleet)
+    file = F.struct(F.lit(feed.name).alias("feed"), F.col("_metadata.file_modification_time").alias("time"),
+                    F.col("_metadata.file_path").alias("path"))
+    return conform_feed(union_sources(f.select("*", file.alias("file")) for f in frames), feed.fleet, keep=["file"])
 
 
 def unified_stream(spark: SparkSession, feeds: Sequence[Feed],
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, with_file: bool = False) -> DataFrame:
     """All feeds as one stream of unified trips."""
-    return union_sources(read_feed_stream(spark, f, max_files_per_trigger) for f in feeds)
+    return union_sources(read_feed_stream(spark, f, max_files_per_trigger, with_file) for f in feeds)

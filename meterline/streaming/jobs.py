@@ -131,18 +131,19 @@ def start_hourly_zone_counts(spark: SparkSession, feeds: Sequence[Feed], zones:
 
     Every micro-batch is aggregated on its own and writes its counts to its
     own folder, which a re-run overwrites. Nothing is kept between batches, so
-    a stray pickup far ahead cannot close the hours of trips still to come;
-    which counts came late is told by :func:`read_hourly_zone_counts`.
+    a stray pickup far ahead cannot close the hours of trips still to come.
+    Counts are kept per file, so that a batch can take many files and still tell
+    their order; which counts came late is told by :func:`read_hourly_zone_counts`.
     """
-    trips = with_duration(unified_stream(spark, feeds, max_files_per_trigger))
+    trips = with_duration(unified_stream(spark, feeds, max_files_per_trigger, with_file=True))
     zones.broadcastable()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         hour = F.window(as_event_time("pickup_datetime"), "1 hour").alias("w")
-        (enrich(batch, zones).groupBy(hour, "pickup_zone")
+        (attach_zones(keep_valid(batch), zones).groupBy(hour, "pickup_zone", "file")
          .agg(row_count().alias("trips"), F.max("pickup_datetime").alias("newest"))
          .select(epoch_seconds_to_ntz(F.unix_timestamp("w.start")).alias("window_start"),
-                 "pickup_zone", "trips", "newest", F.lit(batch_id).cast("bigint").alias("epoch"))
+                 "pickup_zone", "file", "trips", "newest", F.lit(batch_id).cast("bigint").alias("epoch"))
          .write.mode("overwrite").parquet(f"{run.output}/batch_id={batch_id}"))
 
     return run.start(trips.writeStream.foreachBatch(write_batch))
@@ -151,13 +152,18 @@ def start_hourly_zone_counts(spark: SparkSession, feeds: Sequence[Feed], zones:
 def read_hourly_zone_counts(spark: SparkSession, path: str, lateness: str = "6 hours") -> DataFrame:
     """All trips of every (hour window, zone), and how many of them came after the window had closed.
 
-    A window closes once an earlier batch held a pickup ``lateness`` past its
-    end. Only one row per batch is put in order by a single task.
+    A window closes once an earlier file held a pickup ``lateness`` past its end.
+    Within a batch the feeds deliver side by side: the first file of each, then the
+    second of each, oldest first. Only one row per such step is put in order by a single task.
     """
     counts = spark.read.parquet(path).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-    earlier = Window.orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
-    closed = (counts.groupBy("epoch").agg(F.max("newest").alias("newest"))
-              .select("epoch", (F.max("newest").over(earlier) - F.expr(f"INTERVAL {lateness}")).alias("closed_until")))
+    in_feed = Window.partitionBy("epoch", "file.feed").orderBy("file.time", "file.path")
+    files = (counts.groupBy("epoch", "file").agg(F.max("newest").alias("newest"))
+             .withColumn("step", F.row_number().over(in_feed)))
+    earlier = Window.orderBy("epoch", "step").rowsBetween(Window.unboundedPreceding, -1)
+    closed = (files.groupBy("epoch", "step").agg(F.max("newest").alias("newest"))
+              .select("epoch", "step", (F.max("newest").over(earlier) - F.expr(f"INTERVAL {lateness}")).alias("closed_until")))
     late = F.when(F.col("window_end") <= F.col("closed_until"), F.col("trips")).otherwise(0)
-    return (counts.join(closed, "epoch").groupBy("window_start", "window_end", "pickup_zone")
+    closed = files.select("epoch", "file", "step").join(closed, ["epoch", "step"])
+    return (counts.join(closed, ["epoch", "file"]).groupBy("window_start", "window_end", "pickup_zone")
             .agg(F.sum("trips").alias("trips"), F.sum(late).alias("late_trips")))

@@ -154,6 +154,17 @@ def test_hourly_windows_count_every_trip_however_the_files_are_cut(spark, small,
     assert counts.where("late_trips > 0").count() > 0
 
 
+def test_hourly_windows_find_the_same_late_trips_in_larger_batches(spark, small, scratch, monkeypatch):
+    root = in_pieces(small, scratch)
+    rows, batches = batches_of(monkeypatch, catalog.stream_hourly_zone_counts, spark, root)
+    data = TripData.in_folder(spark, root)
+    run = StreamRun(f"{scratch}/hourly", f"{scratch}/ck_hourly")
+    start_hourly_zone_counts(spark, data.feeds, data.zones(), run, max_files_per_trigger=1).awaitTermination()
+    want = read_hourly_zone_counts(spark, run.output)
+    assert_same_rows(rows, want.collect(), want.columns)
+    assert batches < 3 and any(r.late_trips for r in rows)
+
+
 def test_hourly_windows_tell_which_trips_came_late(spark, scratch):
     def at(hour, minute):
         return dt.datetime(2024, 3, 4, hour, minute)
