@@ -1,7 +1,8 @@
-"""Repeated records are found by digest first."""
+"""Repeated records are found by digest first, and training rows are dealt in parts of bounded size."""
 
 from __future__ import annotations
 
+from meterline.operators import models
 from meterline.operators.quality import distinct_records, repeated_records
 
 # Made-up records: NULLs in different places, and numbers that count as equal.
@@ -28,3 +29,10 @@ def test_distinct_records_compare_only_those_with_a_shared_digest(spark):
     lone = distinct_records(spark.createDataFrame([(1, None, -0.0)], "a int, b int, c double")).first()
     assert str(lone.c) == "0.0"
     assert "LeftAnti" in distinct._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_training_rows_are_dealt_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 2_000, 1, 1)
+    sizes = models._spread(rows, 2_000).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) == 20 and max(sizes) <= 150
