@@ -1,17 +1,18 @@
 r"""Find fixed phrases: runs of words that occur together far more often than chance.
 
-Texts are turned into word numbers and dealt into shards of bounded size. In
-every shard an index of both reading directions (the Burrows-Wheeler
-transform of the words and of their reverse) holds each phrase as a range of
-rows, and all phrases one word longer, on either side, follow from the words
-beside those rows. Counts are summed over the shards.
-
-A phrase can only reach the least count if all its words and word pairs do.
-So the shards first report their words, then, as numbers, the pairs of words
-that are frequent in the whole corpus, then all phrases made of frequent
-pairs. What is frequent goes back only to the shards that reported it, so a
-task never holds more than its shard. Two pairs that happen to share a number
-are only kept too long; phrases are counted by their words.
+Texts are turned into word numbers and dealt into shards of bounded size. The
+shards report their words. Those that are frequent in the whole corpus get an id,
+which goes back to the shards that hold them. In every shard an index of both reading
+directions (the Burrows-Wheeler transform of the words and of their reverse)
+holds each phrase as a range of rows, and all phrases one word longer, on
+either side, follow from the words beside those rows.
+
+A shard doesn't report all its phrases, which would be several for every word of
+its text, but only those that nothing follows or that have the full length.
+A shorter phrase occurs as often as all reported ones that begin with it. These
+are dealt into buckets by their first two words, so that one bucket holds all that
+counts for a phrase. A pair of very common words could fill a bucket alone: shards
+count it themselves, and what begins with it is dealt by its first three words.
 
 Defined cases: a null or empty text has no words; a null language is ``und``;
 repeated rows count each time; phrases don't reach across the marks
@@ -21,9 +22,10 @@ repeated rows count each time; phrases don't reach across the marks
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, reduce
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,22 +40,39 @@ from meterline.llm.storage import saved
 LEAST_COUNT = 100
 LONGEST_PHRASE = 5
 PHRASES_PER_LANGUAGE = 2000
-WORDS_PER_SHARD = 1_500_000
+WORDS_PER_SHARD = 1_000_000
 #: Words per row of a shard's text.
 WORDS_PER_ROW = 250_000
 
 # Lower-cases A-Z and turns every mark that ends a phrase into a full stop. Then only
 # spaces and tabs are white space.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
-SHARDS = "shard bigint, words binary, number int, lang string, phrase string, times bigint"
-PAIRS = "shard bigint, pair bigint, times bigint"
-PHRASES = "lang string, phrase string, times bigint"
-#: A pair's number is its first word's number times this, plus its second word's.
-PAIR_FACTOR = np.int64(0x2545F4914F6CDD1D)
-#: More frequent words or pairs than this aren't broadcast.
+SHARDS = "shard bigint, place int, words binary, lang string, counts binary, times bigint"
+WORDS = "of_shard bigint, found binary, id int, lang string, word string, times bigint"
+#: Words are counted in so many parts.
+PARTS = 256
+REPORTS = "bucket int, phrases binary"
+PHRASES = "phrase array<int>, times bigint"
+#: Words of text for each bucket of reported phrases.
+WORDS_PER_BUCKET = 2_000_000
+#: A pair is very common if both its words occur more often than this.
+VERY_COMMON = 500_000
+#: Odd and large, to spread numbers over the buckets.
+FACTOR = np.int64(0x2545F4914F6CDD1D)
+#: More frequent words than this aren't broadcast.
 MOST_BROADCAST = 1_000_000
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of up to 32 bits, compressed: first the lowest bytes of all, then the next ones."""
+    return pa.compress(numbers.astype("<i4").reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    numbers = np.frombuffer(pa.input_stream(pa.py_buffer(packed), compression="zstd").read(), np.uint8)
+    return np.ascontiguousarray(numbers.reshape(4, -1).T).view("<i4").ravel()
+
+
 def _order(keys: np.ndarray) -> np.ndarray:
     """The places of ``keys`` in rising order, equal ones as they stand."""
     bits = len(keys).bit_length()
@@ -107,7 +126,7 @@ class PhraseIndex:
         times = np.bincount(self.words)
         first = np.cumsum(times) - times
         found = np.flatnonzero(times[1:]) + 1
-        return found[:, None], first[found], first[found], times[found]
+        return found[:, None].astype(np.int32), first[found], first[found], times[found]
 
     def extended(self, phrases: np.ndarray, forward: np.ndarray, backward: np.ndarray, times: np.ndarray,
                  right: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -124,17 +143,23 @@ class PhraseIndex:
         row, phrase = rows[order[first]], phrase[order[first]]
         # In its own index the longer phrase begins where its first row leads to; in the other
         # one it takes the part of the shorter phrase's range after all smaller words.
-        word, own, other = beside[row], target[row], other[phrase] + first - start[phrase]
+        word, own, other = beside[row].astype(np.int32), target[row], other[phrase] + first - start[phrase]
         real = word > 0
         both = (phrases[phrase], word[:, None]) if right else (word[:, None], phrases[phrase])
         forward, backward = (other, own) if right else (own, other)
         return np.hstack(both)[real], forward[real], backward[real], times[real]
 
+    def ended(self, backward: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How many of each phrase's occurrences no word follows."""
+        ends = np.append(0, np.cumsum(self.right[0] == 0))
+        return ends[backward + times] - ends[backward]
+
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Numbered rows with the word numbers of a shard's texts, then one row per distinct word."""
-    schema = pa.schema([("shard", pa.int64()), ("words", pa.binary()), ("number", pa.int32()), ("lang", pa.string()),
-                        ("phrase", pa.string()), ("times", pa.int64())])
+    """Rows with the word numbers of a shard's texts, then for each language and part one with its words,
+    their numbers and how often they occur."""
+    schema = pa.schema([("shard", pa.int64()), ("place", pa.int32()), ("words", pa.binary()), ("lang", pa.string()),
+                        ("counts", pa.binary()), ("times", pa.int64())])
     shard = TaskContext.get().partitionId() << 32
 
     def fresh() -> tuple:
@@ -146,15 +171,17 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = words[(words > 0) | (np.append(0, words[:-1]) > 0)]
         for at in range(0, len(words), WORDS_PER_ROW):
             yield pa.RecordBatch.from_pylist(
-                [{"shard": shard, "words": words[at:at + WORDS_PER_ROW].tobytes(), "number": at // WORDS_PER_ROW}], schema)
+                [{"shard": shard, "words": _packed(words[at:at + WORDS_PER_ROW]), "place": at // WORDS_PER_ROW}], schema)
         times = np.bincount(words)
         for lang, known in numbers.items():
             del known[b"."]
-            own = np.fromiter(known.values(), np.int32, len(known))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(own), shard)), pa.nulls(len(own), pa.binary()), pa.array(own),
-                pa.array([lang] * len(own), pa.string()), pa.array(list(known), pa.binary()).cast(pa.string()),
-                pa.array(times[own].astype(np.int64))], schema=schema)
+            names, own = list(known), np.fromiter(known.values(), np.int64, len(known))
+            part = np.fromiter(map(crc32, names), np.int64, len(names)) % PARTS
+            order = _order(part)
+            yield pa.RecordBatch.from_pylist([
+                {"shard": shard, "place": part[places[0]], "words": b" ".join([names[at] for at in places]), "lang": lang,
+                 "counts": _packed(np.append(own[places], times[own[places]])), "times": times[own[places]].sum()}
+                for places in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(places)], schema)
 
     numbers, parts, sizes = fresh()
     for rows in slices(batches):
@@ -171,11 +198,37 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from closed()
 
 
-def _numbered(text: pa.Table, words: pa.Table) -> np.ndarray:
-    """A shard's text as positions in ``words``, counted from 1; all other words are 0."""
-    numbers = np.frombuffer(b"".join(text.sort_by("part")["words"].to_pylist()), np.int32)
-    new = np.zeros(max(numbers.max(initial=0), pc.max(words["number"]).as_py() or 0) + 1, np.int64)
-    new[words["number"].to_numpy()] = np.arange(1, words.num_rows + 1)
+def _frequent_words(reports: pa.Table, least: int, very_common: int) -> pa.Table:
+    """The frequent words of a part with their ids, and for each report the numbers and ids of those it holds."""
+    split = pc.split_pattern(reports["words"].combine_chunks().cast(pa.string()), " ")
+    row = np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy())
+    names, langs = split.flatten(), reports["lang"].combine_chunks().take(pa.array(row))
+    number, times = np.hstack([_unpacked(counts).reshape(2, -1) for counts in reports["counts"].to_pylist()])
+    word = pc.binary_join_element_wise(names, langs, " ").dictionary_encode().indices.to_numpy()
+    total = np.bincount(word, times).astype(np.int64)
+    # Common words get small ids, which take less room.
+    ids = np.empty(len(total), np.int64)
+    ids[np.argsort(-total)] = np.arange(len(total)) * PARTS + reports["place"][0].as_py() + 1
+    holder = np.empty(len(total), np.int64)
+    holder[word] = np.arange(len(word))
+    frequent = np.flatnonzero(total >= least)
+    listed = pa.table({"id": ids[frequent].astype(np.int32), "lang": langs.take(pa.array(holder[frequent])),
+                       "word": names.take(pa.array(holder[frequent])), "times": total[frequent]})
+    held = np.flatnonzero(total[word] >= least)
+    found = np.array([number[held], ids[word[held]], total[word[held]] > very_common])
+    first = np.flatnonzero(np.diff(row[held], prepend=-1))
+    returned = pa.table({
+        "of_shard": reports["shard"].to_numpy()[row[held[first]]],
+        "found": pa.array([_packed(part) for part in np.split(found, first[1:], axis=1)] if len(held) else [], pa.binary())})
+    return pa.concat_tables([listed, returned], promote_options="default").select(
+        ["of_shard", "found", "id", "lang", "word", "times"])
+
+
+def _numbered(text: pa.Table, known: np.ndarray) -> np.ndarray:
+    """A shard's text as positions in ``known``, counted from 1; all other words are 0."""
+    numbers = np.concatenate([np.zeros(0, np.int32), *map(_unpacked, text.sort_by("place")["words"].to_pylist())])
+    new = np.zeros(max(numbers.max(initial=0), known.max(initial=0)) + 1, np.int64)
+    new[known] = np.arange(1, len(known) + 1)
     return new[numbers]
 
 
@@ -189,76 +242,91 @@ def _runs(words: np.ndarray, linked: np.ndarray) -> np.ndarray:
     return runs
 
 
-def _pairs(text: pa.Table, words: pa.Table) -> pa.Table:
-    """The pairs of frequent words in a shard, as numbers, and how often each occurs."""
-    numbers = _numbered(text, words)
-    index = PhraseIndex(_runs(numbers, (numbers[:-1] > 0) & (numbers[1:] > 0)), 1)
-    found, _, _, times = index.extended(*index.single_words(), right=True)
-    codes = np.append(np.int64(0), words["code"].to_numpy())
-    return pa.table({"shard": np.full(len(times), text["shard"][0].as_py() if text.num_rows else 0, np.int64),
-                     "pair": codes[found[:, 0]] * PAIR_FACTOR + codes[found[:, 1]], "times": times.astype(np.int64)})
+def _reports(text: pa.Table, words: pa.Table, longest: int, buckets: int) -> pa.Table:
+    """A shard's phrases of frequent words that nothing follows or that have ``longest`` words, by bucket.
 
-
-def _phrases(text: pa.Table, frequent: pa.Table, longest: int) -> pa.Table:
-    """All phrases of frequent pairs in a shard, and how often each occurs.
-
-    ``frequent`` holds the shard's frequent words, and its frequent pairs as rows without a number.
+    Phrases in buckets of odd number count from their third word on.
     """
-    words = frequent.filter(pc.is_valid(frequent["number"]))
-    pairs = np.unique(frequent.filter(pc.is_null(frequent["number"]))["code"].to_numpy())
-    numbers = _numbered(text, words)
-    codes = np.append(np.int64(0), words["code"].to_numpy())
-    linked = (numbers[:-1] > 0) & (numbers[1:] > 0)
-    both = np.flatnonzero(linked)
-    linked[both] = np.isin(codes[numbers[both]] * PAIR_FACTOR + codes[numbers[both + 1]], pairs)
-    index = PhraseIndex(_runs(numbers, linked), longest - 1)
-    names, langs = (pa.array(["", *words[name].to_pylist()], pa.string()) for name in ("phrase", "lang"))
+    known, ids, common = np.hstack([np.zeros((3, 0), np.int32), *(
+        _unpacked(found).reshape(3, -1) for found in words["found"].to_pylist())])
+    numbers, ids, common = _numbered(text, known), np.append(np.int32(0), ids), np.append(False, common > 0)
+    index = PhraseIndex(_runs(numbers, (numbers[:-1] > 0) & (numbers[1:] > 0)), longest - 1)
     found, parts = index.single_words(), []
     for length in range(2, longest + 1):
         found = index.extended(*found, right=length % 2 == 0)
-        parts.append(pa.table({
-            "lang": langs.take(pa.array(found[0][:, 0])),
-            "phrase": pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in found[0].T), " "),
-            "times": found[3].astype(np.int64)}))
+        phrases, _, backward, times = found
+        apart = common[phrases[:, 0]] & common[phrases[:, 1]]
+        if length < longest:
+            ended = index.ended(backward, times)
+            times = np.where(apart, times, ended) if length == 2 else ended
+        told = np.flatnonzero(times)
+        phrases, apart = ids[phrases[told]], apart[told] & (length > 2)
+        key = phrases[:, 0] * FACTOR + phrases[:, 1]
+        if length > 2:
+            key = np.where(apart, key * FACTOR + phrases[:, 2], key)
+        bucket = (key * FACTOR >> 32) % buckets * 2 + apart
+        row = np.zeros((len(told), longest + 2), np.int32)
+        row[:, 0], row[:, 1], row[:, 2:length + 2] = bucket, times[told], phrases
+        parts.append(row)
+    rows = np.concatenate(parts)
+    del index, found, parts, phrases, key
+    # In the order of their first words the phrases take less room.
+    rows = rows[_order(rows[:, 0] * (np.int64(ids.max()) + 1) + rows[:, 2])]
+    first = np.flatnonzero(np.diff(rows[:, 0], prepend=-1))
+    return pa.table({"bucket": rows[first, 0], "phrases": pa.array(
+        [_packed(part[:, 1:].T) for part in np.split(rows, first[1:])] if len(rows) else [], pa.binary())})
+
+
+def _frequent(reports: pa.Table, least: int, longest: int) -> pa.Table:
+    """The phrases of a bucket that occur ``least`` times or more."""
+    shortest = 2 + reports["bucket"][0].as_py() % 2
+    rows = np.hstack([_unpacked(part).reshape(longest + 1, -1) for part in reports["phrases"].to_pylist()])
+    times, words = rows[0].astype(np.int64), rows[1:]
+    beginning, parts = words[0].astype(np.int64), []
+    for length in range(2, longest + 1):
+        # Rows with the same beginning and the same next word share a phrase.
+        key = np.where(words[length - 1] > 0, beginning * (int(words.max(initial=0)) + 1) + words[length - 1], 0)
+        order = _order(key)
+        first = np.flatnonzero(np.diff(key[order], prepend=-1))
+        sizes = np.diff(np.append(first, len(key)))
+        total = np.add.reduceat(times[order], first) if len(first) else times
+        enough = (total >= least) & (key[order[first]] > 0)
+        if length >= shortest:
+            phrases = words[:length, order[first[enough]]].T
+            parts.append(pa.table({
+                "phrase": pa.ListArray.from_arrays(np.arange(len(phrases) + 1, dtype=np.int32) * length, phrases.ravel()),
+                "times": total[enough]}))
+        kept = order[np.repeat(enough, sizes)]
+        beginning, words, times = np.repeat(np.arange(1, enough.sum() + 1), sizes[enough]), words[:, kept], times[kept]
     return pa.concat_tables(parts)
 
 
-def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST_PHRASE,
-                  text_column: str = "text", lang_column: str = "lang") -> tuple[DataFrame, DataFrame]:
-    """All phrases of up to ``longest`` words with ``least`` occurrences in a language, and each language's words.
+def _small(frame: DataFrame) -> DataFrame:
+    return F.broadcast(frame) if frame.count() <= MOST_BROADCAST else frame
+
 
-    The first frame has ``lang, phrase, length, times``, the second ``lang, n``.
+def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST_PHRASE, text_column: str = "text",
+                  lang_column: str = "lang") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All words and all phrases of up to ``longest`` words with ``least`` occurrences in a language.
+
+    The first frame has the words as ``id, lang, word, times``, the second the phrases of two
+    words or more as ``phrase, times``, with the ids of their words; an id belongs to one
+    language. The third has each language's number of words as ``lang, n``.
     """
     shards = saved(docs.select(F.col(text_column).cast("string").alias("text"),
                                F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"))
                    .mapInArrow(_shards, SHARDS), "shards")
-    text = shards.where("words is not null").select("shard", F.col("number").alias("part"), "words")
-    words = shards.where("words is null").drop("words")
-
-
-    def common(counts: DataFrame, *key: str) -> DataFrame:
-        return counts.groupBy(*key).agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-
-    def small(frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if frame.count() <= MOST_BROADCAST else frame
-
-    def by_shard(frequent: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return text.groupBy("shard").cogroup(frequent.groupBy("of_shard")).applyInArrow(run, schema)
-
-    n = words.groupBy("lang").agg(F.sum("times").alias("n"))
-    found = [saved(common(words, "lang", "phrase"), "frequent-words")]
-    if longest > 1:
-        known = saved(words.join(small(found[0].drop("times")), ["lang", "phrase"])
-                      .select(F.col("shard").alias("of_shard"), "number", "lang", "phrase",
-                              F.xxhash64("lang", "phrase").alias("code")), "words-of-shards")
-        pairs = saved(by_shard(known, _pairs, PAIRS), "pairs")
-        frequent = saved(common(pairs, "pair").select("pair"), "frequent-pairs")
-        of_shards = pairs.join(small(frequent), "pair").select(F.col("shard").alias("of_shard"), F.col("pair").alias("code"))
-        phrases = by_shard(known.unionByName(of_shards, allowMissingColumns=True),
-                           lambda text, frequent: _phrases(text, frequent, longest), PHRASES)
-        found.append(saved(common(phrases, "lang", "phrase"), "frequent-phrases"))
-    every = reduce(DataFrame.unionByName, found)
-    return every.withColumn("length", F.size(F.split("phrase", " "))), n
+    text, words = shards.where("lang is null").select("shard", "place", "words"), shards.where("lang is not null")
+    n = saved(words.groupBy("lang").agg(F.sum("times").alias("n")), "words-of-languages")
+    buckets = (n.agg(F.sum("n")).first()[0] or 0) // WORDS_PER_BUCKET + 1
+    very_common = VERY_COMMON
+    known = saved(words.groupBy("place").applyInArrow(
+        lambda reports: _frequent_words(reports, least, very_common), WORDS), "frequent-words")
+    frequent = known.where("id is not null").select("id", "lang", "word", "times")
+    reports = (text.groupBy("shard").cogroup(known.where("id is null").select("of_shard", "found").groupBy("of_shard"))
+               .applyInArrow(lambda text, words: _reports(text, words, longest, buckets), REPORTS))
+    phrases = reports.groupBy("bucket").applyInArrow(lambda reports: _frequent(reports, least, longest), PHRASES)
+    return frequent, saved(phrases, "frequent-phrases"), n
 
 
 def score() -> Column:
@@ -275,26 +343,34 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGE
     scores ``1000 * a * n / (l * r)``, rounded down, with ``n`` the words of its language;
     its weakest cut counts. Phrases that only ever occur inside a longer one are left out.
     """
-    counted, n = phrase_counts(docs, least, longest, text_column, lang_column)
-    candidates = counted.where("length > 1")
+    words, candidates, n = phrase_counts(docs, least, longest, text_column, lang_column)
+    counted = candidates.unionByName(words.select(F.array("id").alias("phrase"), "times"))
+    length = F.size("phrase")
     # If a longer phrase is as frequent as one inside it, so is one that is longer by a single word.
-    words = F.split("phrase", " ")
-    inside = candidates.where("length > 2").select("lang", "times", F.explode(F.array(
-        F.array_join(F.slice(words, F.lit(1), F.col("length") - 1), " "),
-        F.array_join(F.slice(words, F.lit(2), F.col("length") - 1), " "))).alias("phrase"))
-    covered = inside.groupBy("lang", "phrase").agg(F.max("times").alias("inside"))
-    kept = (candidates.join(covered, ["lang", "phrase"], "left")
+    inside = candidates.where(length > 2).select("times", F.explode(F.array(
+        F.slice("phrase", F.lit(1), length - 1), F.slice("phrase", F.lit(2), length - 1))).alias("phrase"))
+    covered = inside.groupBy("phrase").agg(F.max("times").alias("inside"))
+    kept = (candidates.join(covered, "phrase", "left")
             .where(F.col("inside").isNull() | (F.col("inside") < F.col("times"))))
-    cuts = kept.select("lang", "phrase", F.col("times").alias("a"), F.explode(F.transform(
-        F.sequence(F.lit(1), F.col("length") - 1),
-        lambda k: F.struct(k.alias("k"), F.array_join(F.slice(words, F.lit(1), k), " ").alias("first"),
-                           F.array_join(F.slice(words, k + 1, F.col("length") - k), " ").alias("rest")))).alias("cut"))
-    cuts = cuts.select("lang", "phrase", "a", "cut.*")
+    kept = (kept.withColumn("id", F.col("phrase")[0]).join(_small(words.select("id", "lang")), "id")
+            .join(F.broadcast(n), "lang"))
+    cuts = kept.select("lang", "phrase", F.col("times").alias("a"), "n", F.explode(F.transform(
+        F.sequence(F.lit(1), length - 1),
+        lambda k: F.struct(k.alias("k"), F.slice("phrase", F.lit(1), k).alias("first"),
+                           F.slice("phrase", k + 1, length - k).alias("rest")))).alias("cut"))
+    cuts = cuts.select("lang", "phrase", "a", "n", "cut.*")
     for part, times in (("first", "l"), ("rest", "r")):
-        cuts = cuts.join(counted.select("lang", F.col("phrase").alias(part), F.col("times").alias(times)), ["lang", part])
-    weakest = (cuts.join(n, "lang").withColumn("score", score())
+        cuts = cuts.join(counted.select(F.col("phrase").alias(part), F.col("times").alias(times)), part)
+    weakest = (cuts.withColumn("score", score())
                .groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("cut"))
                .select("lang", "phrase", "cut.*"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (weakest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    # Ties at the last place stay until the phrases are spelled out, which decides between them.
+    strongest = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    best = weakest.withColumn("rank", F.rank().over(strongest)).where(F.col("rank") <= most).drop("rank", "k")
+    figures = ["lang", "a", "l", "r", "n", "score"]
+    spelled = (best.select("*", F.posexplode("phrase").alias("place", "id")).join(words.select("id", "word"), "id")
+               .groupBy("phrase", *figures).agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
+               .select(*figures, F.array_join("words.word", " ").alias("phrase")))
+    order = strongest.orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return (spelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
             .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterline.llm import collocations
@@ -50,6 +51,29 @@ def test_equals_a_plain_count(spark, monkeypatch, least, longest, most):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_very_common_pairs_are_dealt_by_three_words(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "VERY_COMMON", 150)
+    monkeypatch.setattr(collocations, "WORDS_PER_BUCKET", 300)
+    draw = random.Random(7)
+    # Made-up texts of few words, two of them in every other place.
+    rows = [(" ".join(draw.choices(["a", "b", "c", "d", "e", "f."], [9, 9, 2, 2, 1, 1], k=40)), draw.choice(["en", "de"]))
+            for _ in range(60)]
+    found = collocations.collocations(spark.createDataFrame(rows, "text string, lang string"), 5, 5, 100)
+    assert sorted(map(tuple, found.collect())) == _plain(rows, 5, 5, 100)
+
+
+@pytest.mark.parametrize("very_common", [False, True])
+def test_a_shard_reports_a_phrase_for_each_word_at_most(very_common):
+    numbers = np.random.default_rng(3).integers(0, 30, 5_000)
+    text = pa.table({"place": [0], "words": [collocations._packed(numbers)]})
+    known = np.arange(1, 30)
+    words = pa.table({"found": [collocations._packed(np.array([known, known, np.full(29, very_common)]))]})
+    reports = collocations._reports(text, words, 5, 4)["phrases"].to_pylist()
+    told = sum(len(collocations._unpacked(part)) // 6 for part in reports)
+    # Pairs of very common words are reported besides.
+    assert 0 < told <= np.count_nonzero(numbers) + (29 ** 2 if very_common else 0)
+
+
 def test_scores_pass_64_bits(spark):
     a, l, r, n = 10 ** 12 + 7, 10 ** 12 + 9, 10 ** 12 + 11, 10 ** 13 + 1
     [(score,)] = spark.createDataFrame([(a, l, r, n)], "a bigint, l bigint, r bigint, n bigint").select(collocations.score()).collect()
