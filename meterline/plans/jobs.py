@@ -20,7 +20,7 @@ from meterline.operators import reports
 from meterline.operators.clean import DEFAULT_RULES, Rule, rejected
 from meterline.schema import ENRICHED_COLUMNS, REPORT_SCHEMAS, UNIFIED_COLUMNS
 from meterline.sources.sinks import (date_folders, iso_date, read_checked, read_dated_history,
-                                     write_dated, write_partitioned)
+                                     spread_over_writers, write_dated, write_partitioned)
 from meterline.sources.tables import TripData
 
 REPORT_NAMES: tuple[str, ...] = tuple(REPORT_SCHEMAS)
@@ -116,13 +116,12 @@ def store_enriched(enriched: DataFrame, path: str) -> DataFrame:
     """
     spark = enriched.sparkSession
     table = enriched.select(*ENRICHED_COLUMNS).withColumn("pickup_month", month_start("pickup_datetime"))
-    # Even pieces of each partition keep the number of files small, however many tasks read the trips.
-    table = table.hint("rebalance", *[F.col(c) for c in STORE_PARTITIONS])
-    write_partitioned(table, path, list(STORE_PARTITIONS))
-    written = table.select(*STORE_PARTITIONS).distinct()
+    by = list(STORE_PARTITIONS)
+    write_partitioned(spread_over_writers(table, by, "pickup_datetime"), path, by)
+    written = table.select(*by).distinct()
     saved = read_enriched_store(spark, path)
-    counts = saved.groupBy(*STORE_PARTITIONS).agg(row_count().alias("rows"))
-    return counts.join(written, list(STORE_PARTITIONS), "left_semi")
+    counts = saved.groupBy(*by).agg(row_count().alias("rows"))
+    return counts.join(written, by, "left_semi")
 
 
 def read_enriched_store(spark: SparkSession, path: str) -> DataFrame:

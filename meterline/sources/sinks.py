@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 
 # Folder names of a run date: an ISO calendar date.
 DATE_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+# Parts of a partition that can go to different writers.
+WRITER_PARTS = 6
+# Spark sends rows to up to 200 shuffle partitions as it reads them; for more it first holds and sorts all that a
+# task reads. Large shuffle partitions are divided anyway, so a larger input needs no more of them.
+SHUFFLE_PARTITIONS = 200
 
 
 def iso_date(run_date: str | dt.date) -> str:
@@ -88,6 +93,17 @@ def read_dated_history(spark: SparkSession, root: str, name: str, schema: T.Stru
             .where(F.col("run_date").isNotNull()))
 
 
+def spread_over_writers(df: DataFrame, partition_by: list[str], spread_by: str) -> DataFrame:
+    """Deal rows to the tasks of a partitioned write: few files, and no task that holds a large partition alone.
+
+    What one task reads of a part of a partition goes to a single writer, so parts are made by a hash of
+    ``spread_by``, such as the pickup time: an input file sorted by time, which can hold a single day, is
+    spread over them like any other.
+    """
+    return (df.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(WRITER_PARTS)))
+            .hint("rebalance", SHUFFLE_PARTITIONS, *partition_by, "_part").drop("_part"))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write a table partitioned by ``partition_by``, replacing only the partitions written.
 

@@ -7,6 +7,7 @@ import os
 
 from meterline.plans import jobs
 from meterline.schema import REPORT_SCHEMAS
+from meterline.sources.sinks import spread_over_writers
 from meterline.sources.tables import TripData
 
 
@@ -88,6 +89,29 @@ def test_store_files_do_not_multiply_with_tasks(spark, small, scratch):
     assert partitions <= len(files) <= 2 * partitions
 
 
+def test_a_large_partition_has_several_writers(spark, small, scratch):
+    enriched = TripData.in_folder(spark, small).enriched().coalesce(1)
+    # So few trips would go to one task again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.store_enriched(enriched, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{scratch}/taxi_type=yellow/pickup_month=2024-03-01/*.parquet")) > 2
+
+
+def test_tasks_do_not_hold_what_they_deal_to_writers(spark, small):
+    trips = TripData.in_folder(spark, small).unified()
+    # For more than 200 partitions Spark sorts all rows of a task before it sends them.
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert spread_over_writers(trips, ["taxi_type"], "pickup_datetime").rdd.getNumPartitions() <= 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_quarantine_holds_only_rejected_trips(spark, small, scratch):
     data = TripData.in_folder(spark, small)
     jobs.write_quarantine(data.with_duration(), scratch)
