@@ -35,6 +35,8 @@ def split_feeds(source: str, folder: str, parts: int = 3) -> dict[str, list[str]
             path = f"{folder}/pieces/{name}/part-{i}.parquet"
             os.makedirs(os.path.dirname(path), exist_ok=True)
             pq.write_table(table.slice(i * step, step), path)
+            # A stream takes files by their time; small ones written in a row can share it.
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
             files.append(path)
         pieces[name] = files
     return pieces
